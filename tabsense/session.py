@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 OUTPUT_DIR_CONF = "tabsense.output.dir"
@@ -45,6 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, a laptop) gets a scratch folder of its own.
+        value = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value.rstrip("/")
