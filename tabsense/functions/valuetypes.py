@@ -33,8 +33,13 @@ _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 _ISO_TS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
-def _group(value: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(value, pattern, idx).try_cast("int")
+def _parts(value: Column, separators: str) -> Column:
+    """The numeric fields of a value whose shape was already checked, split on ``separators``."""
+    return F.split(value, separators)
+
+
+def _int(parts: Column, i: int) -> Column:
+    return F.get(parts, i).try_cast("int")
 
 
 def _make(y: Column, m: Column, d: Column, hh: Column | None = None,
@@ -44,46 +49,64 @@ def _make(y: Column, m: Column, d: Column, hh: Column | None = None,
     mi = zero if mi is None else mi
     ss = zero if ss is None else ss
     # make_timestamp turns second 60 into the next minute; a written time
-    # with second 60 is not a real time, so it is refused here.
-    ts = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss.cast("decimal(8,6)"))
-    return F.when(ss < 60, ts)
+    # with second 60 is not a real time, so it is refused here. Every field
+    # is a direct argument, so a shared split is computed once per row.
+    return F.try_make_timestamp_ntz(y, m, d, hh, mi, F.when(ss < 60, ss).cast("decimal(8,6)"))
 
 
 def _twelve_hour(value: Column) -> Column:
-    p = _MDY_12H
-    h = _group(value, p, 4)
-    pm = F.upper(F.regexp_extract(value, p, 7)) == "PM"
+    p = _parts(F.when(value.rlike(_MDY_12H), value), "[/ :]")
+    h = _int(p, 3)
+    pm = F.upper(F.get(p, 6)) == "PM"
     hour = F.when((h >= 1) & (h <= 12), F.pmod(h, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    return _make(_group(value, p, 3), _group(value, p, 1), _group(value, p, 2),
-                 hour, _group(value, p, 5), _group(value, p, 6))
+    return _make(_int(p, 2), _int(p, 0), _int(p, 1), hour, _int(p, 4), _int(p, 5))
 
 
 def parse_twelve_hour(value: Column) -> Column:
     """``M/d/yyyy h:m:s a`` (12 AM is midnight) to ``timestamp_ntz``; NULL when it does not fit."""
-    return F.when(value.rlike(_MDY_12H), _twelve_hour(value))
+    return _twelve_hour(value)
+
+
+# Token positions (after splitting on separators) of year, month, day, hour,
+# minute and second for each layout, in layout order; 99 marks an absent field.
+_FIELD_POSITIONS = [
+    (2, 0, 1, 3, 4, 5),     # M/d/yyyy h:m:s a
+    (2, 0, 1, 3, 4, 5),     # M/d/yyyy H:m:s
+    (2, 0, 1, 99, 99, 99),  # M/d/yyyy
+    (0, 1, 2, 99, 99, 99),  # yyyy/M/d
+    (2, 99, 1, 99, 99, 99),  # MMM d, yyyy (month read from its name)
+    (0, 1, 2, 99, 99, 99),  # yyyy-MM-dd
+    (0, 1, 2, 3, 4, 5),     # yyyy-MM-ddTHH:mm:ss
+]
+_SHAPES = [_MDY_12H, _MDY_24H, _MDY, _YMD_SLASH, _MON_D_Y, _ISO_DATE, _ISO_TS]
+_TOKEN_SEPARATORS = r"[^0-9A-Za-z]+|(?<=[0-9])T(?=[0-9])"
 
 
 def parse_datetime(value: Column) -> Column:
-    """Read ``value`` by the first date/time layout it fits wholly, as a real calendar time."""
-    month_pos = F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(F.regexp_extract(value, _MON_D_Y, 1)))
-    month_name = F.when(F.pmod(month_pos, F.lit(3)) == 1, F.floor((month_pos + 2) / 3).cast("int"))
-    return (
-        F.when(value.rlike(_MDY_12H), _twelve_hour(value))
-        .when(value.rlike(_MDY_24H),
-              _make(_group(value, _MDY_24H, 3), _group(value, _MDY_24H, 1), _group(value, _MDY_24H, 2),
-                    _group(value, _MDY_24H, 4), _group(value, _MDY_24H, 5), _group(value, _MDY_24H, 6)))
-        .when(value.rlike(_MDY),
-              _make(_group(value, _MDY, 3), _group(value, _MDY, 1), _group(value, _MDY, 2)))
-        .when(value.rlike(_YMD_SLASH),
-              _make(_group(value, _YMD_SLASH, 1), _group(value, _YMD_SLASH, 2), _group(value, _YMD_SLASH, 3)))
-        .when(value.rlike(_MON_D_Y),
-              _make(_group(value, _MON_D_Y, 3), month_name, _group(value, _MON_D_Y, 2)))
-        .when(value.rlike(_ISO_DATE),
-              _make(_group(value, _ISO_DATE, 1), _group(value, _ISO_DATE, 2), _group(value, _ISO_DATE, 3)))
-        .when(value.rlike(_ISO_TS),
-              _make(_group(value, _ISO_TS, 1), _group(value, _ISO_TS, 2), _group(value, _ISO_TS, 3),
-                    _group(value, _ISO_TS, 4), _group(value, _ISO_TS, 5), _group(value, _ISO_TS, 6)))
-    )
+    """Read ``value`` by the first date/time layout it fits wholly, as a real calendar time.
+
+    The layout is the first anchored shape that fits; the value is split into
+    tokens once, and each field is picked from the tokens by its position in
+    that layout, so the whole parse stays one small expression.
+    """
+    layout = None
+    for i, shape in enumerate(_SHAPES):
+        layout = F.when(value.rlike(shape), F.lit(i + 1)) if layout is None else layout.when(
+            value.rlike(shape), F.lit(i + 1))
+    tokens = F.split(F.when(layout.isNotNull(), value), _TOKEN_SEPARATORS)
+
+    def field(k: int) -> Column:
+        pos = F.element_at(F.array(*[F.lit(row[k]) for row in _FIELD_POSITIONS]), layout)
+        return F.get(tokens, pos).try_cast("int")
+
+    month_pos = F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(F.get(tokens, 0)))
+    month = F.when(layout == 5, F.when(F.pmod(month_pos, F.lit(3)) == 1,
+                                       F.floor((month_pos + 2) / 3).cast("int"))).otherwise(field(1))
+    h = field(3)
+    pm = F.upper(F.get(tokens, 6)) == "PM"
+    hour = F.when(layout == 1, F.when((h >= 1) & (h <= 12), F.pmod(h, F.lit(12)) + F.when(pm, 12).otherwise(0))
+                  ).otherwise(F.coalesce(h, F.lit(0)))
+    return _make(field(0), month, field(2), hour, F.coalesce(field(4), F.lit(0)), F.coalesce(field(5), F.lit(0)))
 
 
 def is_number(value: Column) -> Column:
