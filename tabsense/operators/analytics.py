@@ -47,6 +47,16 @@ def resolution_days(df: DataFrame, nonnegative: bool = True) -> DataFrame:
     return out.where(F.col("days") >= 0) if nonnegative else out
 
 
+def _days(df: DataFrame) -> DataFrame:
+    """Year opened and days to close for every row; days is NULL unless both dates are present.
+
+    Aggregates use conditional expressions over this instead of a row filter:
+    a filter on parsed dates would evaluate the parse once more per row.
+    """
+    return df.select("unique_key", "borough", F.year("created_date").alias("year"),
+                     F.datediff(F.to_date("closed_date"), F.to_date("created_date")).alias("days"))
+
+
 def volume_by_area_year(df: DataFrame, areas: list[str] | None = BOROUGHS) -> DataFrame:
     return (in_areas(df, areas).groupBy("borough", F.year("created_date").alias("year"))
             .agg(F.count("*").alias("n_requests"))
@@ -59,14 +69,17 @@ def volume_by_year(df: DataFrame) -> DataFrame:
 
 
 def avg_resolution_by_area_year(df: DataFrame, areas: list[str] | None = BOROUGHS) -> DataFrame:
-    return (in_areas(resolution_days(df, True), areas).groupBy("borough", "year")
-            .agg(F.avg("days").alias("avg_days"), F.count("*").alias("n_closed")))
+    ok = F.col("days") >= 0
+    return (in_areas(_days(df), areas).groupBy("borough", "year")
+            .agg(F.avg(F.when(ok, F.col("days"))).alias("avg_days"), F.count_if(ok).alias("n_closed"))
+            .where(F.col("n_closed") > 0))
 
 
 def avg_resolution_by_area(df: DataFrame, areas: list[str] | None = BOROUGHS) -> DataFrame:
-    return (in_areas(resolution_days(df, False), areas).groupBy("borough")
-            .agg(F.avg("days").alias("avg_days"), F.count("*").alias("n_closed"),
-                 F.count_if(F.col("days") < 0).alias("n_negative")))
+    return (in_areas(_days(df), areas).groupBy("borough")
+            .agg(F.avg("days").alias("avg_days"), F.count("days").alias("n_closed"),
+                 F.count_if(F.col("days") < 0).alias("n_negative"))
+            .where(F.col("n_closed") > 0))
 
 
 def status_counts(df: DataFrame) -> DataFrame:
@@ -123,22 +136,26 @@ def resolution_days_percentiles(df: DataFrame, areas: list[str] | None = BOROUGH
     Rows are first counted per (borough, days), a table bounded by the number
     of distinct day values, so the ranking window never holds raw rows.
     """
-    hist = in_areas(resolution_days(df, True), areas).groupBy("borough", "days").agg(F.count("*").alias("c"))
-    w = Window.partitionBy("borough").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("cum", F.sum("c").over(w)).withColumn(
-        "total", F.sum("c").over(Window.partitionBy("borough")))
+    kept = F.when(F.col("days") >= 0, F.col("days"))
+    hist = in_areas(_days(df), areas).groupBy("borough", kept.alias("d")).agg(F.count("*").alias("c"))
+    c = F.when(F.col("d").isNotNull(), F.col("c")).otherwise(0)
+    w = Window.partitionBy("borough").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (hist.withColumn("cum", F.sum(c).over(w))
+           .withColumn("total", F.sum(c).over(Window.partitionBy("borough")))
+           .withColumn("days", F.col("d")))
     return cum.groupBy("borough").agg(
-        F.first("total").alias("n"),
+        F.max("total").alias("n"),
         F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("days"))).cast("int").alias("p50_days"),
         F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col("days"))).cast("int").alias("p90_days"),
-    )
+    ).where(F.col("n") > 0)
 
 
 def approx_resolution_percentiles(df: DataFrame, areas: list[str] | None = BOROUGHS,
                                   accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile per borough and year from a mergeable quantile sketch."""
-    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
-    return (in_areas(resolution_days(df, True), areas).groupBy("borough", "year")
-            .agg(F.count("*").alias("n"), q.alias("q"))
+    kept = F.when(F.col("days") >= 0, F.col("days"))
+    q = F.percentile_approx(kept, [0.5, 0.9], accuracy)
+    return (in_areas(_days(df), areas).groupBy("borough", "year")
+            .agg(F.count(kept).alias("n"), q.alias("q")).where(F.col("n") > 0)
             .select("borough", "year", "n", F.col("q")[0].cast("double").alias("p50_days"),
                     F.col("q")[1].cast("double").alias("p90_days")))
