@@ -423,7 +423,7 @@ def slow_removal(rows, window):
 @pytest.mark.parametrize("part", [1000, 2])
 def test_repeated_passages_go(docs, no_docs, monkeypatch, part):
     monkeypatch.setattr(spans, "PART", part)
-    monkeypatch.setattr(spans, "SHARD_WORDS", 500)
+    monkeypatch.setattr(spans, "SHARD_STATES", 500)
     rows = spans.remove_repeats(docs).collect()
     found = sorted((r["doc_id"], r["n_words"], sum(s["length"] for s in r["removed"]), b" ".join(split(r["text"]))) for r in rows)
     assert found == slow_removal(docs.collect(), 13)
@@ -435,12 +435,12 @@ def test_repeated_passages_go(docs, no_docs, monkeypatch, part):
 def test_automaton_knows_every_run():
     rng = random.Random(11)
     passages = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(3, 30))] for _ in range(12)]
-    automaton = spans.SuffixAutomaton(3)
+    automaton = spans.SuffixAutomaton()
     for p in passages:
         automaton.add(p)
     runs = {tuple(p[i:j]) for p in passages for i in range(len(p)) for j in range(i + 1, len(p) + 1)}
     text = [rng.choice([b"a", b"b", b"c", b"d"]) for _ in range(300)]
-    for end, (length, _) in enumerate(automaton.matching_statistics(text), 1):
+    for end, length in enumerate(automaton.matching_statistics(text), 1):
         assert length == max((n for n in range(1, end + 1) if tuple(text[end - n:end]) in runs), default=0)
 
 
