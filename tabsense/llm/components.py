@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40)), F.sum("b")).first()
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state

@@ -247,6 +247,7 @@ def test_a_dense_group_is_joined_in_blocks(spark, monkeypatch):
 def test_components(spark):
     rng = random.Random(6)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(1000 + i, 1001 + i) for i in range(40)] + [(5, 5), (None, 1)]
+    edges += [(2 ** 62 + i, 2 ** 63 - 1 - i) for i in range(20)]
     root = {n: n for e in edges for n in e if n is not None}
     for _ in range(60):
         for a, b in edges:
