@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+PARTS = 1024  # of a shard, each as mixed as the whole, so that a shard of any size is shuffled by many tasks
 
 
 def word_count(text: Column) -> Column:
@@ -121,5 +122,6 @@ def mix(docs: DataFrame, seed: int = 7, **how) -> DataFrame:
     planned = plan_mix(docs.withColumnsRenamed(own), seed=seed, **how)
     taken = planned.select(*own.values(), F.posexplode("shards").alias("_copy", "_shard"))
     order = F.xxhash64(F.lit(seed), "doc_id", "_copy")
-    shuffled = taken.repartition("_shard").sortWithinPartitions("_shard", order)
+    part = F.pmod(order, F.lit(PARTS))
+    shuffled = taken.repartition("_shard", part).sortWithinPartitions("_shard", part, order)
     return shuffled.select(*[F.col(name).alias(c) for c, name in own.items()])
