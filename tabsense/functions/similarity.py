@@ -5,17 +5,17 @@ length of the longest common subsequence in code points; in integers
 ``(400 L + n) // (2 n)``. ``partial_score`` is the best ``score`` of the shorter
 string against every equally long window of the longer one.
 
-L is computed bit-parallel (Allison and Dix, 1986; Hyyrö's formulation): one
-pass over one string with the other held as bit masks in a Python integer, so
-a pair costs a few integer operations per character.
+L is computed bit-parallel (Hyyrö's form of Allison and Dix, 1986): one string is
+held as bits, and each character of the other costs a few integer operations.
+``Texts`` does this for many strings at once, one per place of an array.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 
+WORD_BITS = 64  # terms up to this length are compared with all texts at once
+
 
 def char_masks(pattern: str) -> dict[str, int]:
     """Bit ``i`` of ``masks[c]`` is set when ``pattern[i] == c``."""
@@ -25,117 +25,126 @@ def char_masks(pattern: str) -> dict[str, int]:
     return masks
 
 
-def lcs_with_masks(masks: dict[str, int], m: int, text: str) -> int:
-    """LCS length of a pattern of length ``m`` (given by its masks) and ``text``."""
-    if m == 0:
-        return 0
-    full = (1 << m) - 1
+def lcs_length(a: str, b: str) -> int:
+    masks, full = char_masks(a), (1 << len(a)) - 1
     v = full
-    get = masks.get
-    for ch in text:
-        u = v & get(ch, 0)
+    for ch in b:
+        u = v & masks.get(ch, 0)
         v = ((v + u) | (v - u)) & full
-    return m - bin(v).count("1")
-
-
-def lcs_length(a: str, b: str) -> int:
-    if len(a) > len(b):
-        a, b = b, a
-    return lcs_with_masks(char_masks(a), len(a), b)
+    return len(a) - v.bit_count()
 
 
-def score_from_lcs(lcs: int, n: int) -> int:
-    return (400 * lcs + n) // (2 * n) if n else 0
+def rounded(lcs, n):
+    """The score for a common subsequence of ``lcs`` in strings of ``n`` characters together."""
+    return (400 * lcs + n) // (2 * n)
 
 
 def score(a: str, b: str) -> int:
     """Whole-string similarity, 0 when either string is empty."""
-    if not a or not b:
-        return 0
-    return score_from_lcs(lcs_length(a, b), len(a) + len(b))
-
-
-def score_bound(la: int, lb: int) -> int:
-    """Largest ``score`` two strings of these lengths can reach (LCS <= the shorter length)."""
-    n = la + lb
-    return score_from_lcs(min(la, lb), n) if la and lb else 0
-
-
-def _window_bounds(s: str, t: str) -> np.ndarray:
-    """For every window of ``t`` as long as ``s``: how many characters of ``s`` (as a multiset) it holds.
-
-    That overlap bounds the LCS of ``s`` and the window, so it bounds the
-    window's score without computing it.
-    """
-    m = len(s)
-    codes = np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32)
-    bound = np.zeros(len(t) - m + 1, dtype=np.int64)
-    for ch, need in Counter(s).items():
-        hits = np.concatenate(([0], np.cumsum(codes == ord(ch))))
-        bound += np.minimum(hits[m:] - hits[:-m], need)
-    return bound
-
-
-def partial_score(a: str, b: str, floor: int = 0) -> int:
-    """Best ``score`` of the shorter string against each window of the longer of equal length.
-
-    With ``floor`` > 0 the result is exact whenever it is above ``floor``;
-    windows that cannot beat it are skipped, so a result at or below ``floor``
-    only means "not above it".
-    """
-    if not a or not b:
-        return 0
-    s, t = (a, b) if len(a) <= len(b) else (b, a)
-    if s in t:
-        return 100
-    m = len(s)
-    masks = char_masks(s)
-    n_windows = len(t) - m + 1
-    best = 0
-    if n_windows <= 16:
-        for start in range(n_windows):
-            sc = score_from_lcs(lcs_with_masks(masks, m, t[start:start + m]), 2 * m)
-            if sc > best:
-                best = sc
-        return best
-    bounds = _window_bounds(s, t)
-    order = np.argsort(-bounds, kind="stable")
-    for start in order:
-        cap = score_from_lcs(int(bounds[start]), 2 * m)
-        if cap <= best or cap <= floor:
-            break
-        sc = score_from_lcs(lcs_with_masks(masks, m, t[start:start + m]), 2 * m)
-        if sc > best:
-            best = sc
-            if best >= 100:
-                break
-    return best
-
-
-def best_score(value: str, terms: list[str], threshold: int = -1) -> int:
-    """Best whole-string score of ``value`` against ``terms``; pairs that cannot beat the best so far,
-    or cannot pass ``threshold``, are skipped by their lengths alone."""
-    best = 0
-    lv = len(value)
-    for term in terms:
-        bound = score_bound(lv, len(term))
-        if bound <= best or bound <= threshold:
-            continue
-        sc = score(value, term)
-        if sc > best:
-            best = sc
-            if best >= 100:
-                break
-    return best
-
-
-def best_partial_score(value: str, terms: list[str], threshold: int = 0) -> int:
-    """Best ``partial_score`` of ``value`` over ``terms``; exact whenever it is above ``threshold``."""
-    best = 0
-    for term in terms:
-        sc = partial_score(value, term, max(best, threshold))
-        if sc > best:
-            best = sc
-            if best >= 100:
-                break
-    return best
+    return rounded(lcs_length(a, b), len(a) + len(b)) if a and b else 0
+
+
+def partial_score(a: str, b: str) -> int:
+    """Best ``score`` of the shorter string against each equally long window of the longer."""
+    short, long = sorted((a, b), key=len)
+    if not short or short in long:
+        return 100 if short else 0
+    return max(score(short, long[i:i + len(short)]) for i in range(len(long) - len(short) + 1))
+
+
+def least_lcs(n: int, threshold: int) -> int:
+    """The shortest common subsequence that brings strings of ``n`` characters together above ``threshold``."""
+    return -(-(2 * n * (threshold + 1) - n) // 400)
+
+
+class Texts:
+    """Strings that terms are compared with, as numbers, shortest first."""
+
+    def __init__(self, texts: list[str]):
+        self.order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+        self.texts = [texts[i] for i in self.order]
+        self.lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
+        points = np.frombuffer("".join(self.texts).encode("utf-32-le", "surrogatepass"), "<u4")
+        self.alphabet, codes = np.unique(points, return_inverse=True)
+        self.codes = codes.astype(np.int32)
+        self.text_of = np.repeat(np.arange(len(self.texts)), self.lengths)
+
+    def in_given_order(self, best: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(best), np.int64)
+        out[self.order] = best
+        return out
+
+    def _masks(self, term: str) -> np.ndarray:
+        """For each character of the alphabet, the bits of its places in ``term``."""
+        table = np.zeros(len(self.alphabet), np.uint64)
+        for ch, mask in char_masks(term).items():
+            at = np.searchsorted(self.alphabet, ord(ch))
+            if at < len(self.alphabet) and self.alphabet[at] == ord(ch):
+                table[at] = mask
+        return table
+
+    def best_scores(self, terms: list[str], threshold: int) -> np.ndarray:
+        """Per text the best ``score`` over ``terms`` where that is above ``threshold``, else 0."""
+        best = np.zeros(len(self.texts), np.int64)
+        for term in filter(None, terms):
+            n = self.lengths + len(term)
+            able = np.flatnonzero((self.lengths > 0) & (rounded(np.minimum(self.lengths, len(term)), np.maximum(n, 1)) > threshold))
+            if len(term) > WORD_BITS:
+                found = np.array([score(self.texts[i], term) for i in able], np.int64)
+            else:
+                table = self._masks(term)
+                left = np.full(len(able), (1 << len(term)) - 1, np.uint64)
+                for place in range(self.lengths[able].max(initial=0)):
+                    longer = np.searchsorted(self.lengths[able], place, side="right")
+                    v = left[longer:]
+                    u = v & table[self.codes[self.starts[able[longer:]] + place]]
+                    left[longer:] = (v + u) | (v - u)
+                found = rounded(len(term) - _count(left, len(term)), n[able])
+            best[able] = np.maximum(best[able], found)
+        return self.in_given_order(np.where(best > threshold, best, 0))
+
+    def best_partial_scores(self, terms: list[str], threshold: int) -> np.ndarray:
+        """Per text the best ``partial_score`` over ``terms`` where that is above ``threshold``, else 0."""
+        best = np.zeros(len(self.texts), np.int64)
+        for term in filter(None, terms):
+            if len(term) > WORD_BITS:
+                np.maximum(best, [partial_score(text, term) for text in self.texts], out=best)
+                continue
+            table = self._masks(term)
+            shared = np.concatenate([[0], np.cumsum(table[self.codes] != 0)])
+            self._windows_of_texts(len(term), table, shared, threshold, best)
+            for length in np.unique(self.lengths[(self.lengths > 0) & (self.lengths < len(term))]):
+                self._windows_of_term(int(length), len(term), table, shared, threshold, best)
+        return self.in_given_order(np.where(best > threshold, best, 0))
+
+    def _windows_of_texts(self, size: int, table: np.ndarray, shared: np.ndarray, threshold: int, best: np.ndarray) -> None:
+        """Compare a term with the windows that hold enough of its characters."""
+        if len(self.codes) < size:
+            return
+        inside = self.text_of[:len(self.codes) - size + 1] == self.text_of[size - 1:]
+        at = np.flatnonzero(inside & (shared[size:] - shared[:-size] >= least_lcs(2 * size, threshold)))
+        left = np.full(len(at), (1 << size) - 1, np.uint64)
+        for place in range(size):
+            u = left & table[self.codes[at + place]]
+            left = (left + u) | (left - u)
+        np.maximum.at(best, self.text_of[at], rounded(size - _count(left, size), 2 * size))
+
+    def _windows_of_term(self, length: int, size: int, table: np.ndarray, shared: np.ndarray, threshold: int, best: np.ndarray) -> None:
+        """Compare texts that are shorter than a term with all its windows at once."""
+        rows = np.arange(*np.searchsorted(self.lengths, [length, length + 1]))
+        held = shared[self.starts[rows + 1]] - shared[self.starts[rows]]
+        rows = rows[held >= least_lcs(2 * length, threshold)]
+        shifts = np.arange(size - length + 1, dtype=np.uint64)
+        full = np.uint64((1 << length) - 1)
+        left = np.full((len(rows), len(shifts)), full)
+        for place in range(length):
+            u = left & (table[self.codes[self.starts[rows] + place]][:, None] >> shifts) & full
+            left = (left + u) | (left - u)
+        if len(rows):
+            best[rows] = np.maximum(best[rows], rounded(length - _count(left, length), 2 * length).max(1))
+
+
+def _count(bits: np.ndarray, size: int) -> np.ndarray:
+    """Set bits among the lowest ``size``."""
+    return np.bitwise_count(bits & np.uint64((1 << size) - 1)).astype(np.int64)

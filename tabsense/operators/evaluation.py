@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.patterns import PATTERN_DETECTORS
 from .profile import COLUMN_KEY
 
-PATTERN_LABELS = [label for label, _ in PATTERN_DETECTORS]
-
 
 def hand_labelled(labels: DataFrame, columns: DataFrame) -> DataFrame:
     """Hand labels of columns that exist in the lake, keyed like the detectors."""
@@ -45,6 +42,15 @@ def threshold_tuning(pattern_shares: DataFrame, labelled: DataFrame) -> DataFram
                        F.col("b.n_labelled").cast("bigint").alias("n_labelled"))
 
 
+def label_confusion(votes: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How many columns of each hand label got each voted label, and which part of them that is."""
+    totals = labelled.groupBy(F.col("semantic_type").alias("hand_label")).agg(F.count("*").alias("hand_columns"))
+    pairs = (labelled.select(*COLUMN_KEY, F.col("semantic_type").alias("hand_label")).join(votes, COLUMN_KEY)
+             .groupBy("hand_label", F.col("semantic_type").alias("voted_label")).agg(F.count("*").alias("n_columns")))
+    return pairs.join(totals, "hand_label").select(
+        "hand_label", "voted_label", "n_columns", "hand_columns", (F.col("n_columns") / F.col("hand_columns")).alias("share"))
+
+
 def column_features(shares: DataFrame, counts: DataFrame, mix: DataFrame, labels: list[str]) -> DataFrame:
     """One numeric feature row per column: every detector share plus the type mix."""
     wide = shares.groupBy(*COLUMN_KEY).agg(*[

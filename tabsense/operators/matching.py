@@ -1,26 +1,28 @@
 """Matching lake values against word lists.
 
-Each distinct value of the whole lake is scored once against every word list
-(a value shared by many columns is not re-scored), in Arrow batches on the
-executors. The word lists are a small dimension: they are counted first and
-shipped to executors only under a size bound; larger lists are scored in
-slices, each slice shipped on its own and the per-slice maxima combined.
+Each distinct value of the whole lake is scored once against every word list (a
+value shared by many columns is not scored again). Values travel in blocks of a
+few thousand, and so do terms: a task holds one block of each and compares all
+of its values with a term at once. Blocks of terms are joined like any table, so
+a word list may have any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.joins import join_dimension
-from ..functions.phonetic import nysiis
+from ..functions.phonetic import phonetic_key
+from ..functions.similarity import Texts
 from ..functions.text import strip_ws
-from ..functions.similarity import best_partial_score, best_score
 
-MAX_TERMS_PER_PASS = 100_000
+VALUES_PER_BLOCK = 4096
+TERMS_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -66,81 +68,87 @@ ALL_LEXICON_DETECTORS = SUBSTRING_DETECTORS + SIMILARITY_DETECTORS + PHONETIC_DE
 
 SCORE_SCHEMA = "value string, label string, lexicon string, method string, best_score int"
 
+# The form of values and terms that each method compares.
+FORMS = {
+    "similarity": lambda text: text,
+    "substring": F.lower,
+    "phonetic": phonetic_key,
+    "first_name": phonetic_key,
+    "last_name": phonetic_key,
+}
 
-def _prepared_terms(detectors: list[Detector], terms: dict[str, list[str]]) -> list[tuple]:
-    """Per detector, the term forms its method compares against."""
-    out = []
-    for d in detectors:
-        raw = terms.get(d.lexicon, [])
-        if d.method == "substring":
-            forms = sorted({t.lower() for t in raw})
-        elif d.method == "similarity":
-            forms = sorted(set(raw))
-        else:
-            forms = sorted({k for k in (nysiis(t.lower()) for t in raw) if k})
-        out.append((d, forms))
-    return out
-
-
-def _score_batches(prepared: list[tuple]):
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for value in pdf["value"]:
-                lower = value.lower()
-                key = None
-                for d, forms in prepared:
-                    if not forms:
-                        continue
-                    if d.method == "substring":
-                        sc = best_partial_score(lower, forms, d.threshold)
-                    elif d.method == "similarity":
-                        sc = best_score(value, forms, d.threshold)
-                    else:
-                        if key is None:
-                            key = nysiis(lower)
-                        sc = best_score(key, forms, d.threshold) if key else 0
-                    if sc > d.threshold:
-                        rows.append((value, d.label, d.lexicon, d.method, sc))
-            yield pd.DataFrame(rows, columns=["value", "label", "lexicon", "method", "best_score"])
-    return run
-
-
-def _collect_terms(lexicons: DataFrame, names: list[str]) -> list[dict[str, list[str]]]:
-    """The needed word lists as driver-side slices of at most ``MAX_TERMS_PER_PASS`` terms."""
-    needed = lexicons.where(F.col("lexicon").isin(*names)).select("lexicon", "term")
-    total = needed.count()
-    n_slices = max(1, -(-total // MAX_TERMS_PER_PASS))
-    slices = []
-    for i in range(n_slices):
-        part = needed if n_slices == 1 else needed.where(
-            F.pmod(F.xxhash64("lexicon", "term"), F.lit(n_slices)) == i)
-        grouped: dict[str, list[str]] = {}
-        for row in part.collect():
-            grouped.setdefault(row["lexicon"], []).append(row["term"])
-        slices.append(grouped)
-    return slices
+
+def _term_blocks(lexicons: DataFrame, detectors: list[Detector]) -> tuple[DataFrame, int]:
+    """Rows of up to about ``TERMS_PER_BLOCK`` terms, in the form their detector compares, and the number of rows."""
+    form = F.coalesce(*[F.when(F.col("lexicon").isin([d.lexicon for d in detectors if FORMS[d.method] is own]), own(F.col("term")))
+                        for own in {FORMS[d.method]: None for d in detectors}])
+    terms = lexicons.where(F.col("lexicon").isin([d.lexicon for d in detectors])).select("lexicon", form.alias("term"))
+    count = max(1, -(-terms.count() // TERMS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("lexicon", "term"), F.lit(count)).cast("int")
+    return terms.groupBy(block.alias("block")).agg(F.collect_set(F.struct("lexicon", "term")).alias("terms")), count
+
+
+def _value_blocks(values: DataFrame, forms: dict[str, Column]) -> DataFrame:
+    """Rows of up to ``VALUES_PER_BLOCK`` values, with a list for each of their forms."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, VALUES_PER_BLOCK):
+                part = batch.slice(at, VALUES_PER_BLOCK)
+                ends = pa.array([0, part.num_rows], pa.int32())
+                yield pa.record_batch([pa.ListArray.from_arrays(ends, pa.concat_arrays([c])) for c in part.columns], names=part.schema.names)
+
+    rows = values.select("value", *[form.alias(name) for name, form in forms.items()])
+    return rows.mapInArrow(pack, ", ".join(f"`{c}` array<string>" for c in rows.columns))
 
 
 def score_values(spark: SparkSession, values: DataFrame, lexicons: DataFrame,
-                 detectors: list[Detector] = ALL_LEXICON_DETECTORS) -> DataFrame:
+                 detectors: list[Detector]) -> DataFrame:
     """(value, label, lexicon, method, best_score) for every value scoring above a detector's threshold.
 
     ``values`` holds one column ``value`` of distinct non-NULL texts.
     """
-    n_parts = max(spark.sparkContext.defaultParallelism * 2,
-                  int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = values.select("value").repartition(n_parts)
-    out = None
-    for terms in _collect_terms(lexicons, sorted({d.lexicon for d in detectors})):
-        part = spread.mapInPandas(_score_batches(_prepared_terms(detectors, terms)), SCORE_SCHEMA)
-        out = part if out is None else out.unionByName(part)
-    return out.groupBy("value", "label", "lexicon", "method").agg(F.max("best_score").alias("best_score"))
+    methods = sorted({d.method for d in detectors})
+    forms = {m: FORMS[m](F.col("value")) for m in methods if not m.endswith("_name")}
+    if len(forms) < len(methods):
+        forms["phonetic"] = FORMS["phonetic"](F.col("value"))
+    terms, count = _term_blocks(lexicons, detectors)
+    blocks = _value_blocks(values, forms).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+    names = list(forms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = {name: batch.column(name)[row].as_py() for name in ("value", *names)}
+                listed: dict[str, list[str]] = {}
+                for term in batch.column("terms")[row].as_py():
+                    listed.setdefault(term["lexicon"], []).append(term["term"])
+                compared = {}
+                for name in names:
+                    distinct = {text: i for i, text in enumerate(dict.fromkeys(own[name]))}
+                    compared[name] = Texts(list(distinct)), np.array([distinct[text] for text in own[name]])
+                for d in detectors:
+                    texts, place = compared[d.method if d.method in names else "phonetic"]
+                    score = texts.best_partial_scores if d.method == "substring" else texts.best_scores
+                    best = score(listed.get(d.lexicon, []), d.threshold)[place]
+                    found = np.flatnonzero(best)
+                    yield pa.record_batch({
+                        "value": pa.array([own["value"][i] for i in found], pa.string()),
+                        **{c: pa.array([getattr(d, c)] * len(found), pa.string()) for c in ("label", "lexicon", "method")},
+                        "best_score": pa.array(best[found], pa.int32())})
+
+    found = blocks.join(terms, "block").mapInArrow(run, SCORE_SCHEMA)
+    return found if count == 1 else found.groupBy("value", "label", "lexicon", "method").agg(F.max("best_score").alias("best_score"))
 
 
 def lake_distinct_values(vc: DataFrame) -> DataFrame:
-    """Distinct non-NULL cell texts over the whole lake."""
-    return vc.where(F.col("value").isNotNull()).select("value").distinct()
+    """Distinct non-NULL cell texts over the whole lake.
+
+    Dealt to as many tasks as the session has shuffle partitions: few bytes of
+    text mean much work when they are scored, which adaptive execution can't know.
+    """
+    tasks = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return vc.where(F.col("value").isNotNull()).select("value").repartition(tasks, "value").distinct()
 
 
 def best_matches(scores: DataFrame, method: str) -> DataFrame:
@@ -148,16 +156,9 @@ def best_matches(scores: DataFrame, method: str) -> DataFrame:
     return scores.where(F.col("method") == method).select("lexicon", "value", "best_score")
 
 
-@F.pandas_udf(StringType())
-def phonetic_key(values: pd.Series) -> pd.Series:
-    """NYSIIS key of each lower-cased value, computed in Arrow batches."""
-    return values.map(lambda v: None if v is None else nysiis(v.lower()))
-
-
 def phonetic_matches(scores: DataFrame) -> DataFrame:
-    key = phonetic_key
     return (scores.where(F.col("method") == "phonetic")
-            .select("lexicon", "value", key(F.col("value")).alias("phonetic_key"), "best_score"))
+            .select("lexicon", "value", phonetic_key(F.col("value")).alias("phonetic_key"), "best_score"))
 
 
 def name_lexicon_match(vc: DataFrame, lexicons: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.phonetic import phonetic_key
 from ..session import new_run_dir
 from ..sources import lake, manifests, reports
 from ..sources.lexicons import clean_lexicons
-from ..sources.sinks import write_csv, write_json_lines
+from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
 from .lake import lines
 
@@ -25,6 +26,11 @@ def lexicon_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lexicons(read_table(spark, folder, "lexicon_terms"))
 
 
+def lexicon_phonetic_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word-list term with its phonetic key."""
+    return lexicon_clean(spark, folder).withColumn("phonetic_key", phonetic_key(F.col("term")))
+
+
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "report_files")
 
@@ -42,7 +48,7 @@ def lake_type_summary(spark: SparkSession, folder: str) -> DataFrame:
     summary = reports.lake_type_summary(_reports(spark, folder))
     out = new_run_dir(spark, "lake_type_summary")
     write_csv(summary, out)
-    return spark.read.schema(summary.schema).options(header=True, escape='"').csv(out)
+    return read_csv(spark, out, summary.schema)
 
 
 def merge_profile_reports(spark: SparkSession, folder: str) -> DataFrame:

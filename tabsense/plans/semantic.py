@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import cached_property
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from ..functions.joins import join_dimension
 from ..operators import evaluation as ev
 from ..operators import matching as mt
 from ..operators import profile as prof
 from ..operators import semantic as sem
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sources import lake
 from ..sources.lexicons import clean_lexicons
-from ..sources.manifests import column_manifest_entries
+from ..sources.manifests import COLUMN_ENTRY, column_entry, column_entry_parts, column_manifest_entries
+from ..sources.reports import semantic_report_rows
 from ..sources.sinks import write_json_lines, write_parquet
+from ..sources.storage import path_exists
 from ..sources.tables import read_table
+from .isolation import run_isolated
 from .lake import lines
 
 COLUMN_KEY = prof.COLUMN_KEY
 
 
 class _Lake:
-    """The lake's value counts, columns and word lists for one job."""
+    """The lake's value counts, columns and word lists for one job, each read when first needed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.lines = lines(spark, folder)
-        self.vc = prof.value_counts(lake.lake_cells(self.lines))
         self.columns = lake.lake_columns(self.lines)
-        self.lexicons = clean_lexicons(read_table(spark, folder, "lexicon_terms"))
 
-    def pattern_shares(self) -> DataFrame:
-        return sem.pattern_shares(self.vc, self.columns)
+    @cached_property
+    def vc(self) -> DataFrame:
+        return prof.value_counts(lake.lake_cells(self.lines))
+
+    @cached_property
+    def stored_vc(self) -> DataFrame:
+        """Value counts for jobs that read them more than once."""
+        return stored(self.vc, "value-counts")
+
+    @cached_property
+    def lexicons(self) -> DataFrame:
+        return clean_lexicons(read_table(self.spark, self.folder, "lexicon_terms"))
+
+    def pattern_shares(self, labels: list[str] | None = None) -> DataFrame:
+        return sem.pattern_shares(self.vc, self.columns, labels)
 
     def lexicon_shares(self, detectors) -> DataFrame:
-        return sem.lexicon_shares(self.spark, self.vc, self.columns, self.lexicons, detectors)
+        shares = sem.lexicon_shares(self.spark, self.stored_vc, self.columns, self.lexicons, detectors)
+        return shares.select(*COLUMN_KEY, "label", *sem.SHARE_COLUMNS)
+
+    def all_shares(self) -> DataFrame:
+        return sem.all_shares(self.spark, self.stored_vc, self.columns, self.lexicons)
 
     def scores(self, detectors) -> DataFrame:
         return mt.score_values(self.spark, mt.lake_distinct_values(self.vc), self.lexicons, detectors)
@@ -44,7 +65,7 @@ class _Lake:
 
 
 def _pattern(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    return sem.one_pattern(_Lake(spark, folder).pattern_shares(), label)
+    return _Lake(spark, folder).pattern_shares([label]).select(*COLUMN_KEY, *sem.SHARE_COLUMNS)
 
 
 def detect_phone_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,54 +118,94 @@ def name_lexicon_match(spark: SparkSession, folder: str) -> DataFrame:
     return mt.name_lexicon_match(lk.vc, lk.lexicons)
 
 
-def _shares(lk: _Lake) -> DataFrame:
-    return sem.all_shares(lk.spark, lk.vc, lk.columns, lk.lexicons)
+def label_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return sem.vote_labels(_Lake(spark, folder).all_shares())
 
 
-def label_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return sem.vote_labels(_shares(_Lake(spark, folder)))
+def label_columns_by_rows(spark: SparkSession, folder: str, **least) -> DataFrame:
+    """Column labels by the share of matching cells; ``least`` sets the least shares."""
+    return sem.vote_by_cells(_Lake(spark, folder).all_shares(), **least)
 
 
-def _profile_rows(lk: _Lake, shares: DataFrame) -> DataFrame:
-    detectors = shares.groupBy(*COLUMN_KEY).agg(F.array_sort(F.collect_list(
-        F.struct("label", "matched", "share"))).alias("detectors"))
-    voted = sem.vote_labels(shares).groupBy(*COLUMN_KEY).agg(F.array_sort(F.collect_list(
-        F.struct("semantic_type", "count"))).alias("semantic_types"))
-    return (lk.columns.join(detectors, COLUMN_KEY, "left").join(voted, COLUMN_KEY, "left")
-            .select("dataset", "file_name", "position", "column_name", "semantic_types", "detectors"))
+def semantic_label_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """How voted labels agree with hand labels."""
+    lk = _Lake(spark, folder)
+    return ev.label_confusion(sem.vote_labels(lk.all_shares()), lk.labelled())
 
 
 def semantic_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """The semantic report of each dataset: per column, every detector's share and the voted labels."""
     lk = _Lake(spark, folder)
-    return _profile_rows(lk, _shares(lk))
+    return lk.columns.join(sem.vote(lk.all_shares()), COLUMN_KEY).select(
+        "dataset", "file_name", "position", "column_name", _counted_types(), "detectors")
 
 
-def semantic_type_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Type every (file, column) listed in the column manifests and write one report per dataset.
+def _counted_types() -> Column:
+    return F.transform("semantic_types", lambda t: F.struct(t["semantic_type"].alias("semantic_type"), t["count"].alias("count"))
+                       ).alias("semantic_types")
+
 
-    Only listed columns are scored. Entries naming a missing file or column are
-    reported with status missing instead of failing the run.
+TYPED_SCHEMA = "file_name string, column_name string, semantic_types array<struct<semantic_type: string, count: bigint>>"
+
+
+def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str) -> DataFrame:
+    """Type the columns that column manifests list, but for those in ``earlier`` (like ``TYPED_SCHEMA``) or typed by a run into ``root``.
+
+    Below ``root``: ``typed``, the labels of each column; ``runs``, a record of
+    every column attempted; ``reports``, JSON Lines by dataset that hold earlier
+    results too. Returns (file_name, column_name, status, semantic_types).
     """
     lk = _Lake(spark, folder)
-    entries = column_manifest_entries(read_table(spark, folder, "manifest_lines"),
-                                      lake.sanitize_headers(lk.lines))
-    listed = (entries.where("exists").select("file_name", "column_name").distinct()
-              .join(lk.columns, ["file_name", "column_name"]).select(*COLUMN_KEY).distinct())
-    lk.vc = lk.vc.join(F.broadcast(listed) if listed.count() <= 200_000 else listed, COLUMN_KEY, "left_semi")
-    lk.columns = lk.columns.join(listed, COLUMN_KEY, "left_semi")
-    report = _profile_rows(lk, _shares(lk)).select(
-        "dataset", F.concat(F.regexp_extract("file_name", r"^([^.]*)", 1), F.lit("."), F.col("column_name"),
-                            F.lit(".tsv.gz")).alias("file_name"),
-        "column_name", "semantic_types")
-    out = new_run_dir(spark, "semantic_reports")
-    write_json_lines(report, out, partition_by=["dataset"])
-    written = spark.read.schema(report.schema).json(out).select(
-        F.concat(F.regexp_extract("file_name", r"^([^.]*)", 1), F.lit(".tsv.gz")).alias("file_name"),
-        "column_name", "semantic_types")
-    return entries.join(written, ["file_name", "column_name"], "left").select(
-        "manifest", "file_name", "column_name",
-        F.when(F.col("exists"), F.lit("ok")).otherwise(F.lit("missing")).alias("status"), "semantic_types")
+    key = ["file_name", "column_name"]
+    entries = column_manifest_entries(read_table(spark, folder, "manifest_lines"), lake.sanitize_headers(lk.lines))
+    if path_exists(spark, f"{root}/typed"):
+        earlier = earlier.unionByName(spark.read.schema(TYPED_SCHEMA).parquet(f"{root}/typed"))
+    earlier = stored(earlier.dropDuplicates(key), "typed-columns")
+    status = F.when(F.col("before"), "done_before").when(~F.col("exists"), "missing").otherwise("ok")
+    plan = stored(entries.groupBy(*key).agg(F.bool_or("exists").alias("exists"))
+                  .join(earlier.select(*key, F.lit(True).alias("before")), key, "left")
+                  .select(*key, status.alias("status")), "column-plan")
+    listed = lk.columns.join(plan.where("status = 'ok'"), key).select(*COLUMN_KEY, "file_name").distinct()
+
+    def type_columns(part: DataFrame) -> None:
+        vc = join_dimension(lk.stored_vc, part.select(*COLUMN_KEY), COLUMN_KEY, "left_semi")
+        votes = sem.vote(sem.all_shares(spark, vc, part, lk.lexicons))
+        votes.join(part, COLUMN_KEY).select(*key, _counted_types()).write.mode("append").parquet(f"{root}/typed")
+
+    failed = run_isolated(stored(listed, "columns-to-type"), type_columns).select(*key, "reason")
+    result = plan.join(failed, key, "left").withColumn(
+        "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
+    (result.where("status <> 'done_before'")
+     .select(*key, "status", F.coalesce("reason", F.when(F.col("status") == "missing", "not in the lake")).alias("reason"),
+             F.current_timestamp().alias("finished_at")).write.mode("append").parquet(f"{root}/runs"))
+    typed = spark.createDataFrame([], TYPED_SCHEMA)
+    if path_exists(spark, f"{root}/typed"):
+        typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{root}/typed")
+    every = typed.unionByName(earlier.join(typed, key, "left_anti"))
+    write_json_lines(every.select(lake.dataset_name(F.col("file_name")).alias("dataset"), column_entry("file_name", "column_name").alias("file_name"),
+                                  "column_name", "semantic_types"), f"{root}/reports", partition_by=["dataset"])
+    now = result.where("status = 'ok'").select(*key).join(typed, key)
+    return result.select(*key, "status").join(now, key, "left")
+
+
+def semantic_type_lake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Type every (file, column) listed in the column manifests and write one report per dataset.
+
+    Entries naming a missing file or column, and columns that fail, are
+    recorded instead of failing the run. With the ``out_dir`` of an earlier run,
+    that run is continued.
+    """
+    none = spark.createDataFrame([], TYPED_SCHEMA)
+    return _type_listed(spark, folder, none, out_dir or new_run_dir(spark, "semantic_reports"))
+
+
+def semantic_type_resume(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``semantic_type_lake``, but columns that the table ``report_files`` covers keep their stored labels."""
+    rows = semantic_report_rows(read_table(spark, folder, "report_files"))
+    file, column = column_entry_parts("column_file")
+    covered = (rows.where(F.col("column_file").rlike(COLUMN_ENTRY)).groupBy(file.alias("file_name"), column.alias("column_name"))
+               .agg(F.array_sort(F.collect_set(F.struct("semantic_type", "count"))).alias("semantic_types")))
+    return _type_listed(spark, folder, covered, out_dir or new_run_dir(spark, "semantic_reports"))
 
 
 def pattern_detector_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +221,7 @@ def pattern_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
 def lake_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One catalogue row per lake column, written as a table partitioned by dataset."""
     lk = _Lake(spark, folder)
+    lk.vc = lk.stored_vc
     counts = prof.column_counts(lk.vc, lk.columns)
     keys = prof.key_candidates(counts).select(*COLUMN_KEY, "is_candidate")
     mix = prof.column_type_mix(prof.value_types(lk.vc))
@@ -181,10 +243,10 @@ def lake_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(lk: _Lake) -> tuple[DataFrame, list[str]]:
-    shares = _shares(lk)
-    labels = sorted({label for label, _ in sem.PATTERN_DETECTORS} | {d.label for d in mt.ALL_LEXICON_DETECTORS})
-    counts = prof.column_counts(lk.vc, lk.columns)
-    mix = prof.column_type_mix(prof.value_types(lk.vc))
+    shares = lk.all_shares()
+    labels = sorted(set(sem.PATTERN_DETECTORS) | {d.label for d in mt.ALL_LEXICON_DETECTORS})
+    counts = prof.column_counts(lk.stored_vc, lk.columns)
+    mix = prof.column_type_mix(prof.value_types(lk.stored_vc))
     return ev.column_features(shares, counts, mix, labels), labels
 
 
@@ -192,7 +254,7 @@ def semantic_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn semantic types from hand-labelled columns and predict one for every unlabelled column."""
     lk = _Lake(spark, folder)
     features, _ = _features(lk)
-    features = features.checkpoint() if spark.sparkContext.getCheckpointDir() else features.cache()
+    features = stored(features, "column-features")
     labelled = lk.labelled()
     model, _ = ev.train_classifier(features, labelled)
     unlabelled = features.join(labelled.select(*COLUMN_KEY), COLUMN_KEY, "left_anti")

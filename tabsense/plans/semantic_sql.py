@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from ..functions.patterns import LAT_LON, PHONE, WEBSITE, ZIPCODE
 from .sql_parts import LAKE_CTES
 
 
-def _pattern_sql(pattern: str) -> str:
+def _shares_sql(test: str) -> str:
     return f"""WITH RECURSIVE {LAKE_CTES},
-p AS (SELECT dataset, column_name, count(*) AS d, count_if(regexp_matches(value, '{pattern}')) AS m
+p AS (SELECT dataset, column_name, count(*) AS d, count_if({test}) AS m
       FROM vc WHERE value IS NOT NULL GROUP BY dataset, column_name)
 SELECT c.dataset, c.column_name, CAST(coalesce(p.d, 0) AS BIGINT) AS "distinct",
        CAST(coalesce(p.m, 0) AS BIGINT) AS matched,
@@ -17,10 +16,19 @@ SELECT c.dataset, c.column_name, CAST(coalesce(p.d, 0) AS BIGINT) AS "distinct",
 FROM lake_columns c LEFT JOIN p ON c.dataset = p.dataset AND c.column_name = p.column_name"""
 
 
-DETECT_PHONE_COLUMNS_SQL = _pattern_sql(PHONE)
-DETECT_ZIPCODE_COLUMNS_SQL = _pattern_sql(ZIPCODE)
-DETECT_WEBSITE_COLUMNS_SQL = _pattern_sql(WEBSITE)
-DETECT_LAT_LON_COLUMNS_SQL = _pattern_sql(LAT_LON)
+def _degrees_sql(part: int, limit: int) -> str:
+    number = f"split_part(translate(value, '() -', ''), ',', {part})"
+    return (f"regexp_full_match({number}, '[0-9]{{1,{len(str(limit - 1))}}}([.][0-9]+)?') AND (try_cast({number} AS DOUBLE) = {limit} "
+            f"OR (try_cast({number} AS DOUBLE) < {limit} AND contains({number}, '.')))")
+
+
+DETECT_PHONE_COLUMNS_SQL = _shares_sql(
+    r"regexp_full_match(value, '([+][0-9]{1,2}\s)?([0-9]{3}|[(][0-9]{3}[)])[-. ]?[0-9]{3}[-. ]?[0-9]{4}')")
+DETECT_ZIPCODE_COLUMNS_SQL = _shares_sql("regexp_full_match(value, '[0-9]{5}')")
+DETECT_WEBSITE_COLUMNS_SQL = _shares_sql(
+    r"regexp_full_match(value, '(https?://)?([a-z0-9]+[-.])*[a-z0-9]+[.][a-z]{2,5}(:[0-9]{1,5})?(/.*)?', 's')")
+DETECT_LAT_LON_COLUMNS_SQL = _shares_sql(
+    f"regexp_full_match(value, '[(]?-?[0-9.]+, ?-?[0-9.]+[)]?') AND {_degrees_sql(1, 90)} AND {_degrees_sql(2, 180)}")
 
 _WS = "[ \\t\\n\\r\\v\\f ]"
 

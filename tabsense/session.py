@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing small
 # partitions, splitting skewed join partitions), UTC as session zone, and no
@@ -67,5 +67,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once below the checkpoint folder and read back from there.
+
+    For tables that a job reads several times: it computes them once, later
+    reads fetch only the columns they need, and lost executors cost no recomputing.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tabsense-stored/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")

@@ -68,18 +68,17 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .withColumn("n_fields", F.size("fields")))
 
 
-def lake_cells(lines: DataFrame, max_broadcast_files: int | None = None) -> DataFrame:
+def lake_cells(lines: DataFrame, **how) -> DataFrame:
     """One row per (data line, header position): the long table of cells.
 
     A field that is empty or absent is NULL; fields beyond the header are
     ignored; empty lines give nothing. The header table (one row per file) is
-    joined by ``join_dimension``: broadcast while its size is checked small,
-    salted otherwise so one huge file does not land in one task.
+    joined by ``join_dimension``, which takes ``how``: broadcast while it is
+    measured small, salted otherwise so one huge file does not land in one task.
     """
     data = data_lines(lines).where(F.col("n_fields") > 0).select("file_name", "line_no", "fields")
     headers = lake_headers(lines).select("file_name", "dataset", "column_names")
-    kwargs = {} if max_broadcast_files is None else {"max_broadcast_rows": max_broadcast_files}
-    joined = join_dimension(data, headers, ["file_name"], spread=["file_name", "line_no"], **kwargs)
+    joined = join_dimension(data, headers, ["file_name"], spread=["file_name", "line_no"], **how)
     cell = F.transform(
         F.col("column_names"),
         lambda name, i: F.struct(

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+# An empty field is an empty text; this stands for NULL, and blanks stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Parquet; with ``partition_by`` one sub-folder per key, each written by few tasks."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
-    """CSV with a header row; NULL is written as an empty field, an empty text as ``""``."""
-    df.write.mode(mode).options(header=True, escape='"', **options).csv(path)
+    """CSV with a header row that ``read_csv`` reads back as it was; only a text ``\\N`` becomes NULL."""
+    df.write.mode(mode).options(**CSV_OPTIONS, **options).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """What ``write_csv`` wrote, with its schema instead of a guess; values may hold line breaks."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, **options).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None,
                      mode: str = "overwrite") -> None:
     """JSON Lines; with ``partition_by`` one sub-folder per key, rewritten only for keys present."""
-    writer = df.write.mode(mode).option("ignoreNullFields", "false")
+    rows = df.repartition(*partition_by) if partition_by else df
+    writer = rows.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.json(path)

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tabsense.functions.names import clean_header_names
-from tabsense.functions.patterns import LAT_LON, PHONE, WEBSITE, ZIPCODE
-from tabsense.functions.phonetic import nysiis
+from tabsense.functions.patterns import PATTERN_DETECTORS
+from tabsense.functions.phonetic import phonetic_key
 from tabsense.functions.similarity import partial_score, score
 from tabsense.functions.valuetypes import parse_datetime, value_type
 from tabsense.operators import analytics as an
@@ -25,9 +25,14 @@ def test_scores():
     assert score("", "x") == 0 and partial_score("x", "") == 0
 
 
-def test_phonetic_keys():
-    got = [nysiis(x) for x in ["Knight", "Brooklyn", "Bruklin", "Queens", "Thomas", "TANA", "---"]]
-    assert got == ["NAGT", "BRACLYN", "BRACLAN", "QAN", "TANA", "TAN", ""]
+def test_phonetic_keys(spark):
+    want = {"Knight": "NAGT", "Brooklyn": "BRACLYN", "Bruklin": "BRACLAN", "Queens": "QAN", "Thomas": "TANA", "TANA": "TAN",
+            "---": "", "Schmidt": "SNAD", "Noah": "NAH", "Pizza": "PAS", "K-5": "C5", "MacIntosh": "MCANTA", "Phillip": "FALAP",
+            "Evans": "EVAN", "Steven": "STAFAN", "Rowland": "RALAD", "Owl": "OAL", "Ahab": "AHAB", "Lee": "LY", "Bart": "BAD",
+            "Day": "DY", "S": "", "Wright": "WRAGT"}
+    names = spark.createDataFrame([(n,) for n in [*want, None]], "name string")
+    got = {r[0]: r[1] for r in names.select("name", phonetic_key(F.col("name"))).collect()}
+    assert got == want | {None: None}
 
 
 def test_header_names(spark):
@@ -117,22 +122,32 @@ def test_resolution_days_and_statuses(spark):
 
 
 def test_patterns(spark):
-    cases = [(PHONE, "(212) 555-0100", True), (PHONE, "+1 212.555.0100", True), (PHONE, "555-0100", False),
-             (ZIPCODE, "10011", True), (ZIPCODE, "BRONX", False), (ZIPCODE, " 10451", False),
-             (WEBSITE, "https://www.example.org/a", True), (WEBSITE, "example.com", True),
-             (WEBSITE, "EXAMPLE.COM", False),
-             (LAT_LON, "40.7,-73.9", True), (LAT_LON, "(40.7, -73.9)", True), (LAT_LON, "3.14", False),
-             (LAT_LON, "91.0,10.0", False)]
-    df = spark.createDataFrame([(p, v) for p, v, _ in cases], "p string, v string")
-    got = [r[0] for r in df.select(F.expr("v rlike p")).collect()]
-    assert got == [want for _, _, want in cases]
+    # Made-up values; the long ones would overflow the stack of a recursing pattern.
+    phone, zipcode, website, lat_lon = "Phone Number", "Zipcode", "Websites", "Latitude/Longitude"
+    cases = [(phone, "(212) 555-0100", True), (phone, "+1 212.555.0100", True), (phone, "555-0100", False),
+             (zipcode, "10011", True), (zipcode, "BRONX", False), (zipcode, " 10451", False), (zipcode, "10451\n", False),
+             (website, "https://www.example.org/a", True), (website, "example.com", True), (website, "www.com", True),
+             (website, "http://www.com:80", True), (website, "a-b.example.com:8080/x y\nz", True), (website, "example.com-", False),
+             (website, "example..com", False), (website, "example.com:", False), (website, "example.museum", False),
+             (website, "EXAMPLE.COM", False), (website, "a." * 50_000 + "com", True), (website, "a." * 50_000, False),
+             (website, "example.com/" + "x" * 100_000, True),
+             (lat_lon, "40.7,-73.9", True), (lat_lon, "(40.7, -73.9)", True), (lat_lon, "3.14", False), (lat_lon, "91.0,10.0", False),
+             (lat_lon, "90,180", True), (lat_lon, "-90.00,180.0", True), (lat_lon, "90.01,1.5", False), (lat_lon, "40,-73.9", False),
+             (lat_lon, "1.5,179." + "9" * 100_000, True), (lat_lon, "1.5,  2.5", False)]
+    df = spark.createDataFrame([(i, v) for i, (_, v, _) in enumerate(cases)], "i int, v string")
+    found = {r["i"]: r for r in df.select("i", *[test(F.col("v")).alias(label) for label, test in PATTERN_DETECTORS.items()]).collect()}
+    assert [found[i][label] for i, (label, _, _) in enumerate(cases)] == [want for _, _, want in cases]
 
 
 def test_vote(spark):
     shares = spark.createDataFrame([
-        ("d", "a", "Zipcode", 10, 8), ("d", "a", "Phone Number", 10, 0),
-        ("d", "b", "Zipcode", 10, 7), ("d", "b", "Phone Number", 10, 0),
-    ], "dataset string, column_name string, label string, distinct long, matched long")
+        ("d", "a", "Zipcode", 10, 8, 100, 40), ("d", "a", "Phone Number", 10, 0, 100, 0),
+        ("d", "b", "Zipcode", 10, 7, 100, 90), ("d", "b", "Phone Number", 10, 0, 100, 0), ("d", "b", "Borough", 10, 1, 100, 50),
+        ("d", "c", "Zipcode", 0, 0, 0, 0),
+    ], "dataset string, column_name string, label string, distinct long, matched long, cells long, matched_cells long")
     voted = {r["column_name"]: (r["semantic_type"], r["count"])
-             for r in sem.vote_labels(sem._with_share(shares)).collect()}
-    assert voted == {"a": ("Zipcode", 8), "b": ("Other", 10)}
+             for r in sem.vote_labels(sem._shares(shares)).collect()}
+    assert voted == {"a": ("Zipcode", 8), "b": ("Other", 10), "c": ("Other", 0)}
+    by_cells = {tuple(r)[1:] for r in sem.vote_by_cells(shares).collect()}
+    assert by_cells == {("a", "Other", 100, 1.0), ("b", "Zipcode", 90, 0.9), ("b", "Borough", 50, 0.5), ("c", "Other", 0, None)}
+    assert {r["label"] for r in sem.vote_by_cells(shares, 0.4, {}).where("column_name = 'a'").collect()} == {"Zipcode"}

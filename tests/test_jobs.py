@@ -74,7 +74,7 @@ def test_salted_dimension_join_matches_broadcast(spark):
     ll = lake.lines(spark, data_dir("odd"))
     from tabsense.sources import lake as lake_src
     a = lake_src.lake_cells(ll)
-    b = lake_src.lake_cells(ll, max_broadcast_files=0)
+    b = lake_src.lake_cells(ll, max_broadcast_bytes=0)
     assert norm_rows(a.collect()) == norm_rows(b.collect())
 
 
