@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from .requests import BOROUGHS
+from ..functions.valuetypes import parse_twelve_hour
+from .requests import BOROUGHS, impute_borough
 
 # Residents per borough used for per-capita rates.
 BOROUGH_POPULATION = [
@@ -24,8 +25,8 @@ def filter_requests(df: DataFrame, area: str | None = "BROOKLYN", year: int | No
                     exclude_status: str | None = "Closed") -> DataFrame:
     """Requests of one area and one year whose status differs from ``exclude_status``.
 
-    The year test is written as a timestamp range, so Parquet statistics can
-    skip row groups outside it. Each test can be switched off with ``None``.
+    The year test is a range of times, so a cleaned log in Parquet is read only
+    where its statistics allow such times. Each test can be switched off with ``None``.
     """
     out = df
     if area is not None:
@@ -130,6 +131,43 @@ def requests_per_capita(spark: SparkSession, df: DataFrame, year: int = 2010,
             .withColumn("per_person", F.col("n_requests") / F.col("population")))
 
 
+def backlog_by_month(df: DataFrame) -> DataFrame:
+    """Per borough and calendar month: requests opened, closed, and open at its end.
+
+    Takes the raw log. Rows equal in key and filled borough are one request,
+    opened at its earliest and closed at its latest time. Requests without an
+    opening time are left out, and so are closed ones without a closing time.
+    Months run from the first to the last in which any request opened.
+    """
+    created, closed = (parse_twelve_hour(F.col(c)) for c in ("created_date", "closed_date"))
+    rows = df.select("unique_key", impute_borough(F.col("borough"), F.col("incident_zip")).alias("borough"),
+                     created.alias("opened"), closed.alias("closed"), (F.lower("status") == "closed").alias("is_closed"))
+    requests = (rows.groupBy("unique_key", "borough")
+                .agg(F.min("opened").alias("opened"), F.max("closed").alias("closed"), F.bool_or("is_closed").alias("is_closed"))
+                .where(F.col("opened").isNotNull() & (F.col("closed").isNotNull() | ~F.coalesce("is_closed", F.lit(False)))))
+
+    def month(time: str) -> Column:
+        return F.trunc(F.to_date(time), "month")
+
+    # Being open starts in the month of opening and ends in that of closing; who closed before opening is never open.
+    one, ever_open = F.lit(1), F.col("closed").isNull() | (F.col("closed") >= F.col("opened"))
+    events = F.array(
+        F.struct(month("opened").alias("month"), one.alias("opened"), F.lit(0).alias("closed"), ever_open.cast("int").alias("more")),
+        F.struct(month("closed").alias("month"), F.lit(0).alias("opened"), one.alias("closed"), (-ever_open.cast("int")).alias("more")))
+    changes = (requests.select("borough", F.inline(events)).where("month IS NOT NULL").groupBy("borough", "month")
+               .agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "more")]))
+    span = changes.where("opened > 0").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    every = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    grid = changes.select("borough").distinct().join(F.broadcast(span)).select("borough", every)
+    filled = grid.select("borough", "month", *[F.lit(0).cast("bigint").alias(c) for c in ("opened", "closed", "more")],
+                         F.lit(True).alias("listed"))
+    so_far = Window.partitionBy("borough").orderBy("month")
+    return (filled.unionByName(changes.withColumn("listed", F.lit(False))).groupBy("borough", "month")
+            .agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "more")], F.bool_or("listed").alias("listed"))
+            .withColumn("n_open_at_end", F.sum("more").over(so_far)).where("listed")
+            .select("borough", "month", F.col("opened").alias("n_opened"), F.col("closed").alias("n_closed"), "n_open_at_end"))
+
+
 def resolution_days_percentiles(df: DataFrame, areas: list[str] | None = BOROUGHS) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of days to close per borough.
 

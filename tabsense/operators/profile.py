@@ -14,6 +14,7 @@ from ..functions.valuetypes import (DATE_TIME, INTEGER_REAL, TEXT, format_dateti
                                     parse_datetime, value_type)
 
 COLUMN_KEY = ["dataset", "column_name"]
+KEY_TOLERANCE = 10  # a key may have fewer repeats than this
 
 
 def value_counts(cells: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def column_cardinality(counts: DataFrame) -> DataFrame:
     return counts.select(*COLUMN_KEY, F.col("distinct").alias("number_distinct_values"))
 
 
-def key_candidates(counts: DataFrame, tolerance: int = 10) -> DataFrame:
+def key_candidates(counts: DataFrame, tolerance: int = KEY_TOLERANCE) -> DataFrame:
     """Columns whose non-empty count and distinct count (NULL counted) differ by less than ``tolerance``."""
     return counts.select(*COLUMN_KEY, "non_empty", "distinct",
                          (F.abs(F.col("non_empty") - F.col("distinct")) < tolerance).alias("is_candidate"))
@@ -75,6 +76,21 @@ def datetime_stats(types: DataFrame) -> DataFrame:
                 format_datetime(F.col("hi")).alias("max_value")))
 
 
+def value_variants(vc: DataFrame) -> DataFrame:
+    """Text values of a column that differ only in case, punctuation and spacing, with the commonest as ``suggested``.
+
+    A group's choice is an aggregate, so a group may have any number of spellings.
+    """
+    plain = F.trim(F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}\p{M}]+", " "))
+    texts = (vc.where(F.col("value").isNotNull()).where(value_type(F.col("value")) == TEXT)
+             .select(*COLUMN_KEY, "value", "n", plain.alias("plain")).where("plain <> ''"))
+    most = texts.groupBy(*COLUMN_KEY, "plain").agg(F.max("n").alias("n"), F.sum("n").alias("group_n"), F.count("*").alias("spellings"))
+    most = most.where("spellings > 1").drop("spellings")
+    suggested = (texts.join(most, [*COLUMN_KEY, "plain", "n"]).groupBy(*COLUMN_KEY, "plain")
+                 .agg(F.min("value").alias("suggested"), F.first("group_n").alias("group_n")))
+    return texts.join(suggested, [*COLUMN_KEY, "plain"]).select(*COLUMN_KEY, "value", "n", "suggested", "group_n")
+
+
 def text_stats(types: DataFrame) -> DataFrame:
     """Count and mean length (code points) of the distinct text values."""
     return (types.where(F.col("type") == TEXT).groupBy(*COLUMN_KEY).agg(

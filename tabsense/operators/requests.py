@@ -48,7 +48,7 @@ def missing_rates(df: DataFrame, tokens: list[str] | None = None) -> DataFrame:
                       for i, c in enumerate(cols)])
     return one.select(F.inline(pairs), "n_rows").select(
         "column_name", F.col("n_missing").cast("bigint"), F.col("n_rows").cast("bigint"),
-        (F.col("n_missing") * 100.0 / F.col("n_rows")).alias("pct_missing"))
+        F.try_divide(F.col("n_missing") * 100.0, F.col("n_rows")).alias("pct_missing"))
 
 
 def sparse_columns(rates: DataFrame, max_pct: float = MAX_MISSING_PCT,

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import time
-import uuid
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -29,13 +28,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
-    """One row per key: its latest version as stored, with its row and version counts."""
-    cols = df.columns
-    rows = distinct_rows(df)
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """From ``distinct_rows``, one row per key: its latest version as stored, with its row and version counts."""
+    cols = [c for c in rows.columns if c != "_rows"]
     per_key = rows.groupBy(KEY).agg(
         F.sum("_rows").alias("n_rows"), F.count("*").alias("n_versions"),
-        F.max(version_order(df)).alias("_latest"))
+        F.max(version_order(rows.drop("_rows"))).alias("_latest"))
     return per_key.select(KEY, *[F.col("_latest")[c].alias(c) for c in cols if c != KEY],
                           F.col("n_rows").cast("bigint"), F.col("n_versions").cast("bigint"))
 
@@ -48,30 +46,27 @@ def duplicates_audit(df: DataFrame) -> DataFrame:
             .withColumn("exact_repeat", F.col("n_distinct_rows") == 1))
 
 
-def current_version_dir(spark: SparkSession, table: str) -> str | None:
-    """The newest committed snapshot folder of a current-state table, if any."""
-    done = [d for d in list_subdirs(spark, table) if d.startswith("version=")
-            and committed(spark, f"{table}/{d}")]
-    return f"{table}/{done[-1]}" if done else None
+def add_delivery(spark: SparkSession, table: str, delivery: str, df: DataFrame) -> None:
+    """Add a batch of rows to the current-state table at ``table``, unless it has that ``delivery``.
+
+    Each delivery is a folder of its distinct rows. So deliveries may come in
+    any order and at the same time, and one that was cut short is written anew.
+    """
+    path = f"{table}/deliveries/{delivery}"
+    if not committed(spark, path):
+        distinct_rows(df).write.mode("overwrite").parquet(path)
 
 
-def upsert_latest(spark: SparkSession, table: str, latest: DataFrame) -> str:
-    """Merge per-key latest versions into the current-state table at ``table``.
+def current_versions(spark: SparkSession, table: str) -> DataFrame:
+    """One row per key over all deliveries: its latest version, with row and version counts.
 
-    Each run writes a complete new snapshot (one row per key) into its own
-    version folder; readers take the newest folder whose write committed. A
-    run that dies before committing leaves nothing readers can see, and a
-    re-run with the same rows yields the same snapshot, so keys never repeat.
+    The table is worked out once per set of deliveries and kept.
     """
-    current = current_version_dir(spark, table)
-    merged = latest
-    if current is not None:
-        merged = spark.read.parquet(current).unionByName(latest)
-    ts = parse_twelve_hour(F.col(UPDATED))
-    order = F.struct(ts.isNotNull().alias("_has_ts"), ts.alias("_ts"),
-                     *[F.col(c) for c in merged.columns if c != KEY])
-    snapshot = merged.groupBy(KEY).agg(F.max(order).alias("_v")).select(
-        KEY, *[F.col("_v")[c].alias(c) for c in merged.columns if c != KEY])
-    target = f"{table}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    snapshot.write.mode("overwrite").parquet(target)
-    return target
+    done = [d for d in list_subdirs(spark, f"{table}/deliveries") if committed(spark, f"{table}/deliveries/{d}")]
+    path = f"{table}/current/{hashlib.sha256(' '.join(done).encode()).hexdigest()[:24]}"
+    if not committed(spark, path):
+        rows = spark.read.parquet(*[f"{table}/deliveries/{d}" for d in done])
+        if len(done) > 1:
+            rows = rows.groupBy(*[c for c in rows.columns if c != "_rows"]).agg(F.sum("_rows").alias("_rows"))
+        latest_versions(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.phonetic import phonetic_key
-from ..session import new_run_dir
+from ..session import new_run_dir, stored, table_path
 from ..sources import lake, manifests, reports
+from ..sources.files import read_lake_files
 from ..sources.lexicons import clean_lexicons
 from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
 from .lake import lines
 
 
+def ingest_lake_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load a folder of ``.tsv.gz`` files into a ``lake_lines`` table, the input of all lake jobs.
+
+    Writes ``lake_lines.parquet`` and, with one row per file that can't be read,
+    ``unreadable_files.parquet`` into the folder ``target``; returns the lines.
+    """
+    target = target or new_run_dir(spark, "lake")
+    found = stored(read_lake_files(spark, source), "lake-files")
+    found.where("reason IS NOT NULL").select("file_name", "reason").write.parquet(table_path(target, "unreadable_files"))
+    found.where("reason IS NULL").drop("reason").write.parquet(table_path(target, "lake_lines"))
+    return read_table(spark, target, "lake_lines")
+
+
 def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), lines(spark, folder))
 

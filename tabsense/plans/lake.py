@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import columns as colops
 from ..operators import profile as prof
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sources import lake
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
@@ -113,3 +113,8 @@ def lake_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_column_stats(spark: SparkSession, folder: str) -> DataFrame:
     return colops.typed_column_stats(_types(spark, folder))
+
+
+def value_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of the same value within a column."""
+    return prof.value_variants(stored(_vc(spark, folder), "value-counts"))

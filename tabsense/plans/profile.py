@@ -6,22 +6,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.joins import join_dimension
 from ..operators import approx as apx
 from ..operators import profile as prof
 from ..operators import sampling as smp
-from ..operators.report import profile_reports
-from ..session import output_root
+from ..operators.report import profile_reports, typed_value_counts
+from ..session import new_run_dir, stored
 from ..sources import lake
 from ..sources.manifests import dataset_manifest_entries
 from ..sources.sinks import write_json_lines
+from ..sources.storage import path_exists
 from ..sources.tables import read_table
+from .isolation import run_isolated
 from .lake import lines
 
 
+def _reports(lake_lines: DataFrame) -> DataFrame:
+    """Reports of all files in ``lake_lines``, whose data lines are parsed once."""
+    typed = stored(typed_value_counts(prof.value_counts(lake.lake_cells(lake_lines))), "typed-value-counts")
+    return profile_reports(typed, lake.lake_columns(lake_lines))
+
+
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """The nested profile report of each dataset of the lake (one row per dataset)."""
-    ll = lines(spark, folder)
-    return profile_reports(prof.value_counts(lake.lake_cells(ll)), lake.lake_columns(ll))
+    return _reports(lines(spark, folder))
 
 
 RUN_LOG_SCHEMA = "file_name string, status string, reason string, finished_at timestamp_ntz"
@@ -38,64 +46,43 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
                  max_cells: int | None = None) -> DataFrame:
     """Profile every file listed in the dataset manifests; resumable.
 
-    Earlier run records (the ``profile_runs`` table and this job's own run log)
-    decide what to skip: a file whose latest record is ok is done. Listed files
-    are read in one scan of the lake, their reports written as JSON Lines
-    partitioned by dataset (only those partitions are replaced), and a run
-    record is appended for every file attempted. If writing the batch fails,
-    files are retried one by one and failures are recorded with their reason.
+    Earlier run records (the ``profile_runs`` table and those of a run into the
+    same ``out_dir``) decide what to skip: a file whose latest record is ok is
+    done. Listed files are read in one pass, their reports written as JSON Lines
+    partitioned by dataset (only those partitions are replaced), and a run record
+    is appended for every file attempted. A file that makes the pass fail is
+    found, recorded with its reason and left out.
     """
-    root = out_dir or f"{output_root(spark)}/profile_lake"
+    root = out_dir or new_run_dir(spark, "profile_lake")
     ll = lines(spark, folder)
     listed = (dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), ll)
               .groupBy("file_name").agg(F.bool_or("exists").alias("exists")))
     history = read_table(spark, folder, "profile_runs").select("file_name", "status", "reason", "finished_at")
-    try:
+    if path_exists(spark, f"{root}/runs"):
         history = history.unionByName(spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{root}/runs"))
-    except Exception:
-        pass
-    inventory = lake.file_inventory(ll.join(listed.where("exists").select("file_name"), "file_name", "left_semi"))
+    inventory = lake.file_inventory(ll).select("file_name", "n_columns", "n_data_lines", "n_cells")
     plan = (listed.join(_latest_status(history), "file_name", "left")
-            .join(inventory.select("file_name", "n_columns", "n_data_lines", "n_cells"), "file_name", "left"))
+            .join(inventory, "file_name", "left"))
     status = (F.when(F.col("last_status") == "ok", F.lit("done_before"))
               .when(~F.col("exists"), F.lit("missing")))
     if max_cells is not None:
         status = status.when(F.col("n_cells") > max_cells, F.lit("skipped"))
-    plan = plan.withColumn("status", status.otherwise(F.lit("ok")))
-    decided = plan.select("file_name", "status", "n_columns", "n_data_lines").cache()
-    todo = decided.where("status = 'ok'").select("file_name")
-    failures: list[tuple[str, str]] = []
+    decided = stored(plan.select("file_name", status.otherwise(F.lit("ok")).alias("status"), "n_columns", "n_data_lines"), "profile-plan")
 
     def write_reports(files: DataFrame) -> None:
-        part = ll.join(F.broadcast(files), "file_name", "left_semi")
-        reports = profile_reports(prof.value_counts(lake.lake_cells(part)), lake.lake_columns(part))
-        write_json_lines(reports.withColumn("dataset", F.col("dataset_name")), f"{root}/reports",
-                         partition_by=["dataset"], mode="overwrite")
-
-    try:
-        write_reports(todo)
-    except Exception:
-        for row in todo.toLocalIterator():
-            try:
-                write_reports(spark.createDataFrame([(row["file_name"],)], "file_name string"))
-            except Exception as err:
-                failures.append((row["file_name"], f"{type(err).__name__}: {str(err)[:200]}"))
+        part = join_dimension(ll, files, ["file_name"], "left_semi", spread=["file_name", "line_no"])
+        write_json_lines(_reports(part).withColumn("dataset", F.col("dataset_name")), f"{root}/reports", partition_by=["dataset"])
+
+    failed = run_isolated(decided.where("status = 'ok'").select("file_name"), write_reports)
+    result = decided.join(failed, "file_name", "left").withColumn(
+        "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
+    reason = (F.when(F.col("status") == "missing", "file not in lake")
+              .when(F.col("status") == "skipped", f"more than {max_cells} cells").otherwise(F.col("reason")))
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    failed = spark.createDataFrame(failures, "file_name string, reason string")
-    records = (decided.where(F.col("status").isin("ok", "missing", "skipped"))
-               .join(failed, "file_name", "left")
-               .select("file_name",
-                       F.when(F.col("reason").isNotNull(), F.lit("failed")).otherwise(F.col("status")).alias("status"),
-                       F.when(F.col("reason").isNotNull(), F.col("reason"))
-                       .when(F.col("status") == "missing", F.lit("file not in lake"))
-                       .when(F.col("status") == "skipped", F.lit(f"more than {max_cells} cells")).alias("reason"),
-                       F.lit(now).cast("timestamp_ntz").alias("finished_at")))
-    records.write.mode("append").parquet(f"{root}/runs")
-    result = decided.join(failed, "file_name", "left").select(
-        "file_name", lake.dataset_name(F.col("file_name")).alias("dataset"),
-        F.when(F.col("reason").isNotNull(), F.lit("failed")).otherwise(F.col("status")).alias("status"),
-        "n_columns", "n_data_lines")
-    return result
+    (result.where("status <> 'done_before'")
+     .select("file_name", "status", reason.alias("reason"), F.lit(now).cast("timestamp_ntz").alias("finished_at"))
+     .write.mode("append").parquet(f"{root}/runs"))
+    return result.select("file_name", lake.dataset_name(F.col("file_name")).alias("dataset"), "status", "n_columns", "n_data_lines")
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import analytics as an
 from ..operators import requests as rq
 from ..operators import versions as ver
-from ..session import new_run_dir, output_root
-from ..sources.sinks import write_csv
+from ..session import new_run_dir, output_root, table_path
+from ..sources.sinks import write_csv, write_parquet
+from ..sources.storage import committed, fingerprint, list_subdirs
 from ..sources.tables import read_table
 
 
@@ -16,31 +20,34 @@ def raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "service_requests")
 
 
-def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned log, computed from the raw table (no write)."""
-    return rq.clean_service_requests(raw(spark, folder))
-
-
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def write_cleaned_csv(df: DataFrame, path: str) -> None:
-    write_csv(df, path, timestampNTZFormat=CSV_TIMESTAMP_FORMAT)
+def cleaned_folder(spark: SparkSession, folder: str) -> str:
+    """Where the cleaned log is: ``csv`` and, for queries, ``parquet``. The cleaning job runs if the log has changed since.
 
+    Each run writes a folder of its own and counts once its last file is
+    written, so runs at the same time don't disturb each other.
+    """
+    root = f"{output_root(spark)}/cleaned_requests/{fingerprint(spark, table_path(folder, 'service_requests'))}"
+    for run in list_subdirs(spark, root):
+        if committed(spark, f"{root}/{run}/csv"):
+            return f"{root}/{run}"
+    target = f"{root}/{uuid.uuid4().hex}"
+    df = rq.clean_service_requests(raw(spark, folder))
+    write_parquet(df, f"{target}/parquet")
+    write_csv(spark.read.parquet(f"{target}/parquet"), f"{target}/csv", timestampNTZFormat=CSV_TIMESTAMP_FORMAT)
+    return target
 
-def read_cleaned_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read the cleaned CSV back with the schema it was written with (no inference)."""
-    return (spark.read.schema(schema)
-            .options(header=True, escape='"', multiLine=True, timestampNTZFormat=CSV_TIMESTAMP_FORMAT)
-            .csv(path))
+
+def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned log as the cleaning job wrote it."""
+    return spark.read.parquet(f"{cleaned_folder(spark, folder)}/parquet")
 
 
 def clean_service_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job: measure missing rates in one pass, clean, write CSV, return the written table."""
-    df = cleaned(spark, folder)
-    out = new_run_dir(spark, "clean_service_requests")
-    write_cleaned_csv(df, out)
-    return read_cleaned_csv(spark, out, df.schema)
+    """The cleaning job: measure missing rates in one pass, clean, write CSV and Parquet, return what was written."""
+    return cleaned(spark, folder)
 
 
 def request_missing_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,24 +130,32 @@ def request_duplicates_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ver.duplicates_audit(raw(spark, folder))
 
 
-def request_latest_version(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Upsert the log's latest versions into the current-requests table and return them."""
-    latest = ver.latest_versions(raw(spark, folder))
-    target = table or f"{output_root(spark)}/current_requests"
-    ver.upsert_latest(spark, target, latest.drop("n_rows", "n_versions"))
-    return latest
+def request_latest_version(spark: SparkSession, folder: str, table: str | None = None, delivery: str | None = None) -> DataFrame:
+    """Add the log in ``folder`` to a current-requests table and return that table: each request's latest version.
+
+    ``delivery`` names the batch; by default the log's files do. A batch that the
+    table has is not added again. Each folder has a table of its own unless
+    ``table`` is given.
+    """
+    path = table_path(folder, "service_requests")
+    target = table or f"{output_root(spark)}/current_requests/{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+    ver.add_delivery(spark, target, delivery or fingerprint(spark, path), raw(spark, folder))
+    return ver.current_versions(spark, target)
+
+
+def request_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests opened, closed and left open per borough and month."""
+    return an.backlog_by_month(raw(spark, folder))
 
 
 def request_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis entry point: clean, write the cleaned CSV, read it back, answer every question.
+    """The analysis entry point: answer every question from the cleaned log.
 
     Each answer is written to its own folder of the run; the returned table
     stacks all answers as (question, borough, year, label, value) rows.
     """
     run = new_run_dir(spark, "request_analysis")
-    df = cleaned(spark, folder)
-    write_cleaned_csv(df, f"{run}/cleaned")
-    table = read_cleaned_csv(spark, f"{run}/cleaned", df.schema)
+    table = cleaned(spark, folder)
     answers = {
         "volume_by_area_year": an.volume_by_area_year(table).select(
             "borough", "year", F.lit(None).cast("string").alias("label"), F.col("n_requests").cast("double").alias("value")),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# An empty field is an empty text; this stands for NULL, and blanks stay.
-CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "",
+# NULL has a mark of its own, an empty text is written as "", and blanks stay.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 

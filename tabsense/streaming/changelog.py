@@ -13,8 +13,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import checkpoint_root
+from ..sources.storage import committed, list_subdirs
+
+COMPACT_AFTER = 10
+# Keeps the state of a stream on disk, so it may outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
@@ -25,6 +31,7 @@ def stream_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str
 def start_changelog(updates: DataFrame, root: str, trigger_once: bool = True) -> StreamingQuery:
     """Run ``updates`` (an update-mode aggregate) into ``root/changelog``; state lives in ``root/checkpoint``."""
     target = f"{root}/changelog"
+    updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
@@ -35,16 +42,32 @@ def start_changelog(updates: DataFrame, root: str, trigger_once: bool = True) ->
     return writer.start()
 
 
-def read_latest(spark: SparkSession, root: str, key: list[str], schema) -> DataFrame:
-    """Per key, the row written by the newest batch."""
-    path = f"{root}/changelog"
-    try:
-        log = spark.read.schema(schema.add("batch_id", "long")).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return (log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "batch_id"))
+def read_latest(spark: SparkSession, root: str, key: list[str], schema: StructType) -> DataFrame:
+    """Per key, the row written by the newest batch; no rows before the first batch.
+
+    After every ``COMPACT_AFTER`` batches the latest rows are written as one
+    table, and later reads start from there.
+    """
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
+
+    def numbers(path: str) -> list[int]:
+        return sorted(int(d.split("=")[1]) for d in list_subdirs(spark, path) if committed(spark, f"{path}/{d}"))
+
+    compacted = max(numbers(f"{root}/compacted"), default=-1)
+    later = [n for n in numbers(f"{root}/changelog") if n > compacted]
+    log = spark.createDataFrame([], with_batch)
+    if compacted >= 0:
+        log = spark.read.schema(with_batch).parquet(f"{root}/compacted/upto={compacted}")
+    if later:
+        paths = [f"{root}/changelog/batch_id={n}" for n in later]
+        log = log.unionByName(spark.read.schema(with_batch).option("basePath", f"{root}/changelog").parquet(*paths))
+    newest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+    latest = log.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
+    if len(later) >= COMPACT_AFTER:
+        path = f"{root}/compacted/upto={later[-1]}"
+        latest.write.mode("overwrite").parquet(path)
+        latest = spark.read.schema(with_batch).parquet(path)
+    return latest.drop("batch_id")
 
 
 def run_to_end(updates: DataFrame, root: str) -> None:

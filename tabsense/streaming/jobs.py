@@ -8,32 +8,31 @@ running it again with the same ``run_id`` continues where it stopped.
 from __future__ import annotations
 
 import copy
+import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.joins import join_dimension
 from ..functions.missing import is_missing
 from ..functions.valuetypes import parse_twelve_hour
 from ..operators.versions import KEY, version_order
+from ..session import table_path
 from ..sources import lake
+from ..sources.storage import is_file, path_exists
 from .changelog import read_latest, run_to_end, stream_dir
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or ``<table>/...``)."""
-    import os
-
-    single = os.path.join(folder, f"{table}.parquet")
-    if os.path.isfile(single):
-        schema = spark.read.parquet(single).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-        source = folder
-    else:
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>.parquet``, a file or a folder, or the folder ``<table>``."""
+    source = table_path(folder, table)
+    if not path_exists(spark, source):
         source = os.path.join(folder, table)
-        schema = spark.read.parquet(source).schema
-        reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_file(spark, source):  # streams read folders
+        return reader.option("pathGlobFilter", os.path.basename(source)).parquet(folder)
     return reader.parquet(source)
 
 
@@ -68,7 +67,7 @@ def lake_counts_result(spark: SparkSession, counts: DataFrame) -> DataFrame:
     absent = (names.join(widths, "file_name").where(F.col("w") < F.col("position"))
               .groupBy("file_name", "position").agg(F.sum("n").alias("n"))
               .select("file_name", "position", F.lit(None).cast("string").alias("value"), "n"))
-    return (names.join(cells.unionByName(absent), ["file_name", "position"])
+    return (join_dimension(cells.unionByName(absent), names, ["file_name", "position"], spread=["value"])
             .groupBy("dataset", "column_name", "value").agg(F.sum("n").cast("bigint").alias("n")))
 
 
@@ -131,4 +130,4 @@ def streaming_missing_rates(spark: SparkSession, folder: str, run_id: str | None
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in source.columns])
     return latest.select(F.inline(pairs), "n_rows").select(
         "column_name", F.col("n_missing").cast("bigint"), F.col("n_rows").cast("bigint"),
-        (F.col("n_missing") * 100.0 / F.col("n_rows")).alias("pct_missing"))
+        F.try_divide(F.col("n_missing") * 100.0, F.col("n_rows")).alias("pct_missing"))
