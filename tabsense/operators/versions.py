@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.valuetypes import parse_twelve_hour
-from ..sources.storage import committed, list_subdirs
+from ..sources.storage import finished_attempt, list_subdirs, new_attempt
 
 KEY = "unique_key"
 UPDATED = "resolution_action_updated_date"
@@ -50,11 +50,12 @@ def add_delivery(spark: SparkSession, table: str, delivery: str, df: DataFrame)
     """Add a batch of rows to the current-state table at ``table``, unless it has that ``delivery``.
 
     Each delivery is a folder of its distinct rows. So deliveries may come in
-    any order and at the same time, and one that was cut short is written anew.
+    any order and at the same time, and one that was cut short is written anew
+    beside what it left.
     """
     path = f"{table}/deliveries/{delivery}"
-    if not committed(spark, path):
-        distinct_rows(df).write.mode("overwrite").parquet(path)
+    if not finished_attempt(spark, path):
+        distinct_rows(df).write.parquet(new_attempt(path))
 
 
 def current_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -62,11 +63,12 @@ def current_versions(spark: SparkSession, table: str) -> DataFrame:
 
     The table is worked out once per set of deliveries and kept.
     """
-    done = [d for d in list_subdirs(spark, f"{table}/deliveries") if committed(spark, f"{table}/deliveries/{d}")]
+    attempts = [finished_attempt(spark, f"{table}/deliveries/{d}") for d in list_subdirs(spark, f"{table}/deliveries")]
+    done = [a for a in attempts if a]
     path = f"{table}/current/{hashlib.sha256(' '.join(done).encode()).hexdigest()[:24]}"
-    if not committed(spark, path):
-        rows = spark.read.parquet(*[f"{table}/deliveries/{d}" for d in done])
+    if not finished_attempt(spark, path):
+        rows = spark.read.parquet(*done)
         if len(done) > 1:
             rows = rows.groupBy(*[c for c in rows.columns if c != "_rows"]).agg(F.sum("_rows").alias("_rows"))
-        latest_versions(rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        latest_versions(rows).write.parquet(new_attempt(path))
+    return spark.read.parquet(finished_attempt(spark, path))

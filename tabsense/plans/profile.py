@@ -49,11 +49,12 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
     Earlier run records (the ``profile_runs`` table and those of a run into the
     same ``out_dir``) decide what to skip: a file whose latest record is ok is
     done. Listed files are read in one pass, their reports written as JSON Lines
-    partitioned by dataset (only those partitions are replaced), and a run record
-    is appended for every file attempted. A file that makes the pass fail is
+    below ``reports``, by run and dataset, and a run record is appended for every
+    file attempted. A file that makes the pass fail is
     found, recorded with its reason and left out.
     """
     root = out_dir or new_run_dir(spark, "profile_lake")
+    reports = f"{root}/reports/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
     ll = lines(spark, folder)
     listed = (dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), ll)
               .groupBy("file_name").agg(F.bool_or("exists").alias("exists")))
@@ -71,16 +72,16 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
 
     def write_reports(files: DataFrame) -> None:
         part = join_dimension(ll, files, ["file_name"], "left_semi", spread=["file_name", "line_no"])
-        write_json_lines(_reports(part).withColumn("dataset", F.col("dataset_name")), f"{root}/reports", partition_by=["dataset"])
+        write_json_lines(_reports(part).withColumn("dataset", F.col("dataset_name")), reports, partition_by=["dataset"], mode="append")
 
     failed = run_isolated(decided.where("status = 'ok'").select("file_name"), write_reports)
     result = decided.join(failed, "file_name", "left").withColumn(
         "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
     reason = (F.when(F.col("status") == "missing", "file not in lake")
               .when(F.col("status") == "skipped", f"more than {max_cells} cells").otherwise(F.col("reason")))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     (result.where("status <> 'done_before'")
-     .select("file_name", "status", reason.alias("reason"), F.lit(now).cast("timestamp_ntz").alias("finished_at"))
+     .select("file_name", "status", reason.alias("reason"), F.lit(finished).cast("timestamp_ntz").alias("finished_at"))
      .write.mode("append").parquet(f"{root}/runs"))
     return result.select("file_name", lake.dataset_name(F.col("file_name")).alias("dataset"), "status", "n_columns", "n_data_lines")
 

@@ -180,7 +180,7 @@ def request_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for name, ans in answers.items():
         ans = ans.toDF("borough", "year", "label", "value")
-        ans.write.mode("overwrite").parquet(f"{run}/answers/{name}")
+        ans.write.parquet(f"{run}/answers/{name}")
         part = spark.read.parquet(f"{run}/answers/{name}").select(F.lit(name).alias("question"), "*")
         out = part if out is None else out.unionByName(part)
     return out

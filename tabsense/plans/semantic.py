@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -152,8 +153,8 @@ def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str
     """Type the columns that column manifests list, but for those in ``earlier`` (like ``TYPED_SCHEMA``) or typed by a run into ``root``.
 
     Below ``root``: ``typed``, the labels of each column; ``runs``, a record of
-    every column attempted; ``reports``, JSON Lines by dataset that hold earlier
-    results too. Returns (file_name, column_name, status, semantic_types).
+    every column attempted; ``reports``, JSON Lines by run and dataset, of which
+    the newest run's hold earlier results too. Returns (file_name, column_name, status, semantic_types).
     """
     lk = _Lake(spark, folder)
     key = ["file_name", "column_name"]
@@ -183,7 +184,7 @@ def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str
         typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{root}/typed")
     every = typed.unionByName(earlier.join(typed, key, "left_anti"))
     write_json_lines(every.select(lake.dataset_name(F.col("file_name")).alias("dataset"), column_entry("file_name", "column_name").alias("file_name"),
-                                  "column_name", "semantic_types"), f"{root}/reports", partition_by=["dataset"])
+                                  "column_name", "semantic_types"), f"{root}/reports/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}", partition_by=["dataset"])
     now = result.where("status = 'ok'").select(*key).join(typed, key)
     return result.select(*key, "status").join(now, key, "left")
 

@@ -1,4 +1,4 @@
-"""Writers for job outputs. Every writer targets a folder given by the caller."""
+"""Writers for job outputs. Every writer targets a folder given by the caller and replaces nothing there."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "error") -> None:
     """Parquet; with ``partition_by`` one sub-folder per key, each written by few tasks."""
     if partition_by:
         df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
@@ -19,7 +19,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error", **options) -> None:
     """CSV with a header row that ``read_csv`` reads back as it was; only a text ``\\N`` becomes NULL."""
     df.write.mode(mode).options(**CSV_OPTIONS, **options).csv(path)
 
@@ -30,10 +30,10 @@ def read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                     mode: str = "overwrite") -> None:
-    """JSON Lines; with ``partition_by`` one sub-folder per key, rewritten only for keys present."""
+                     mode: str = "error") -> None:
+    """JSON Lines; with ``partition_by`` one sub-folder per key."""
     rows = df.repartition(*partition_by) if partition_by else df
     writer = rows.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,13 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def new_attempt(path: str) -> str:
+    """A folder of its own for one attempt to write the table at ``path``; nothing is ever replaced."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The attempt that counts as the table at ``path``: of those that finished, the first by name."""
+    return next((f"{path}/{d}" for d in list_subdirs(spark, path) if committed(spark, f"{path}/{d}")), None)

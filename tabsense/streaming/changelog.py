@@ -1,10 +1,10 @@
 """Exactly-once materialisation of a streaming aggregate.
 
 The aggregate runs in update mode with its state in the query's checkpoint.
-Each micro-batch writes the rows it changed into ``batch_id=<n>`` of a
-changelog folder, replacing that folder if the batch is replayed after a
-failure, so replays never duplicate rows. Readers take, per key, the row of
-the newest batch.
+Each micro-batch writes the rows it changed below ``<n>`` of a changelog
+folder. A batch that is replayed after a failure is written beside the first
+attempt, and one finished attempt counts, so replays never duplicate rows.
+Readers take, per key, the row of the newest batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import checkpoint_root
-from ..sources.storage import committed, list_subdirs
+from ..sources.storage import finished_attempt, list_subdirs, new_attempt
 
 COMPACT_AFTER = 10
 # Keeps the state of a stream on disk, so it may outgrow an executor's memory.
@@ -34,7 +34,7 @@ def start_changelog(updates: DataFrame, root: str, trigger_once: bool = True) ->
     updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(new_attempt(f"{target}/{batch_id}"))
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
@@ -50,22 +50,23 @@ def read_latest(spark: SparkSession, root: str, key: list[str], schema: StructTy
     """
     with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
 
-    def numbers(path: str) -> list[int]:
-        return sorted(int(d.split("=")[1]) for d in list_subdirs(spark, path) if committed(spark, f"{path}/{d}"))
+    def finished(path: str, after: int = -1) -> dict[int, str]:
+        found = {n: finished_attempt(spark, f"{path}/{n}") for n in sorted(map(int, list_subdirs(spark, path))) if n > after}
+        return {n: attempt for n, attempt in found.items() if attempt}
 
-    compacted = max(numbers(f"{root}/compacted"), default=-1)
-    later = [n for n in numbers(f"{root}/changelog") if n > compacted]
+    compacted = finished(f"{root}/compacted")
+    upto = max(compacted, default=-1)
+    later = finished(f"{root}/changelog", after=upto)
     log = spark.createDataFrame([], with_batch)
-    if compacted >= 0:
-        log = spark.read.schema(with_batch).parquet(f"{root}/compacted/upto={compacted}")
+    if compacted:
+        log = spark.read.schema(with_batch).parquet(compacted[upto])
     if later:
-        paths = [f"{root}/changelog/batch_id={n}" for n in later]
-        log = log.unionByName(spark.read.schema(with_batch).option("basePath", f"{root}/changelog").parquet(*paths))
+        log = log.unionByName(spark.read.schema(with_batch).parquet(*later.values()))
     newest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     latest = log.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
     if len(later) >= COMPACT_AFTER:
-        path = f"{root}/compacted/upto={later[-1]}"
-        latest.write.mode("overwrite").parquet(path)
+        path = new_attempt(f"{root}/compacted/{max(later)}")
+        latest.write.parquet(path)
         latest = spark.read.schema(with_batch).parquet(path)
     return latest.drop("batch_id")
 
