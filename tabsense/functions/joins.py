@@ -15,7 +15,7 @@ def measured_bytes(df: DataFrame) -> int:
 
 def join_dimension(big: DataFrame, dim: DataFrame, on: list[str], how: str = "inner", spread: list[str] | None = None,
                    max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Join ``big`` to ``dim`` (at most one ``dim`` row per key; ``how``: inner, left or left_semi).
+    """Join ``big`` to ``dim`` (at most one ``dim`` row per key; ``how``: inner, left, left_semi or left_anti).
 
     ``dim`` should be cheap to compute, since it is measured first: up to
     ``max_broadcast_bytes`` it is sent to every executor. Beyond that the join

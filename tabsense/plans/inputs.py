@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.joins import join_dimension
 from ..functions.phonetic import phonetic_key
-from ..session import new_run_dir, stored, table_path
+from ..session import new_run_dir, stored, stored_path, table_path
 from ..sources import lake, manifests, reports
-from ..sources.files import read_lake_files
+from ..sources.files import SCHEMA, list_lake_files, read_lake_files
 from ..sources.lexicons import clean_lexicons
 from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
+from .isolation import run_isolated
 from .lake import lines
 
 
@@ -21,9 +23,20 @@ def ingest_lake_files(spark: SparkSession, source: str, target: str | None = Non
     ``unreadable_files.parquet`` into the folder ``target``; returns the lines.
     """
     target = target or new_run_dir(spark, "lake")
-    found = stored(read_lake_files(spark, source), "lake-files")
-    found.where("reason IS NOT NULL").select("file_name", "reason").write.parquet(table_path(target, "unreadable_files"))
-    found.where("reason IS NULL").drop("reason").write.parquet(table_path(target, "lake_lines"))
+    files = stored(list_lake_files(spark, source), "published-files")
+    count, read = files.count(), stored_path(spark, "lake-files")
+    spark.createDataFrame([], SCHEMA).write.parquet(read)
+
+    def load(part: DataFrame) -> None:
+        names = [r["encoded_name"] for r in part.select("encoded_name").collect()]
+        read_lake_files(spark, source, encoded_names=names if len(names) < count else None).write.mode("append").parquet(read)
+
+    failed = run_isolated(files, load).select("file_name", "reason")
+    found = spark.read.schema(SCHEMA).parquet(read)
+    found.where("reason IS NOT NULL").select("file_name", "reason").unionByName(failed).write.parquet(table_path(target, "unreadable_files"))
+    unreadable = read_table(spark, target, "unreadable_files").select("file_name")
+    whole = join_dimension(found.where("reason IS NULL").drop("reason"), unreadable, ["file_name"], "left_anti", spread=["line_no"])
+    whole.write.parquet(table_path(target, "lake_lines"))
     return read_table(spark, target, "lake_lines")
 
 

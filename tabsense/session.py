@@ -67,13 +67,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a table that only the running job reads."""
+    return f"{checkpoint_root(spark)}/tabsense-stored/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written once below the checkpoint folder and read back from there.
 
     For tables that a job reads several times: it computes them once, later
     reads fetch only the columns they need, and lost executors cost no recomputing.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/tabsense-stored/{name}-{uuid.uuid4().hex}"
+    path = stored_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -252,6 +252,32 @@ def test_published_files_become_lake_lines(spark, odd):
     assert [r["file_name"] for r in read_table(spark, target, "unreadable_files").collect()] == ["damaged0.tsv.gz"]
 
 
+def test_published_file_that_the_reader_fails_on_is_recorded(spark):
+    folder, target = new_folder(), new_folder()
+    # Made-up files: one with padding, and one whose stored checksum says that the disk has changed it.
+    with open(os.path.join(folder, "padded 100%.tsv.gz"), "wb") as f:
+        f.write(gzip.compress(b"a\tb\n") + gzip.compress(b"1\t2\n") + b"\0" * 5000)
+    with open(os.path.join(folder, "bad-disk.tsv.gz"), "wb") as f:
+        f.write(gzip.compress(b"a\tb\n"))
+    with open(os.path.join(folder, ".bad-disk.tsv.gz.crc"), "wb") as f:
+        f.write(b"crc\0" + (512).to_bytes(4, "big") + b"\0\0\0\0")
+    got = inputs.ingest_lake_files(spark, folder, target)
+    assert norm_rows(got.collect()) == norm_rows([("padded 100%.tsv.gz", 0, "a\tb"), ("padded 100%.tsv.gz", 1, "1\t2")])
+    assert [r["file_name"] for r in read_table(spark, target, "unreadable_files").collect()] == ["bad-disk.tsv.gz"]
+
+
+def test_published_files_are_not_read_whole(spark):
+    folder, most = new_folder(), "spark.sql.sources.binaryFile.maxLength"
+    with gzip.open(os.path.join(folder, "long0000.tsv.gz"), "wb") as f:
+        f.write(b"".join(b"%d\n" % (n * n) for n in range(50_000)))
+    spark.conf.set(most, 1000)  # stands for the 2 GB that a single value can hold
+    try:
+        got = inputs.ingest_lake_files(spark, folder).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset(most)
+    assert [(r["line_no"], r["line"]) for r in got] == [(n, str(n * n)) for n in range(50_000)]
+
+
 def test_streams_read_tables_that_spark_wrote(spark, odd):
     folder = new_folder()
     read_table(spark, odd, "service_requests").repartition(12).write.parquet(f"{folder}/service_requests.parquet")
