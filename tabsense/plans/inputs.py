@@ -27,11 +27,12 @@ def ingest_lake_files(spark: SparkSession, source: str, target: str | None = Non
     count, read = files.count(), stored_path(spark, "lake-files")
     spark.createDataFrame([], SCHEMA).write.parquet(read)
 
-    def load(part: DataFrame) -> None:
+    def lines_of(part: DataFrame) -> DataFrame:
         names = [r["encoded_name"] for r in part.select("encoded_name").collect()]
-        read_lake_files(spark, source, encoded_names=names if len(names) < count else None).write.mode("append").parquet(read)
+        return read_lake_files(spark, source, encoded_names=names if len(names) < count else None)
 
-    failed = run_isolated(files, load).select("file_name", "reason")
+    failed = run_isolated(files, lambda part: lines_of(part).write.mode("append").parquet(read),
+                          lambda part: lines_of(part).write.format("noop").mode("overwrite").save()).select("file_name", "reason")
     found = spark.read.schema(SCHEMA).parquet(read)
     found.where("reason IS NOT NULL").select("file_name", "reason").unionByName(failed).write.parquet(table_path(target, "unreadable_files"))
     unreadable = read_table(spark, target, "unreadable_files").select("file_name")

@@ -51,7 +51,7 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
     done. Listed files are read in one pass, their reports written as JSON Lines
     below ``reports``, by run and dataset, and a run record is appended for every
     file attempted. A file that makes the pass fail is
-    found, recorded with its reason and left out.
+    found, recorded with its reason at once and left out.
     """
     root = out_dir or new_run_dir(spark, "profile_lake")
     reports = f"{root}/reports/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
@@ -70,19 +70,28 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
         status = status.when(F.col("n_cells") > max_cells, F.lit("skipped"))
     decided = stored(plan.select("file_name", status.otherwise(F.lit("ok")).alias("status"), "n_columns", "n_data_lines"), "profile-plan")
 
-    def write_reports(files: DataFrame) -> None:
+    def reports_of(files: DataFrame) -> DataFrame:
         part = join_dimension(ll, files, ["file_name"], "left_semi", spread=["file_name", "line_no"])
-        write_json_lines(_reports(part).withColumn("dataset", F.col("dataset_name")), reports, partition_by=["dataset"], mode="append")
+        return _reports(part).withColumn("dataset", F.col("dataset_name"))
+
+    def write_reports(files: DataFrame) -> None:
+        write_json_lines(reports_of(files), reports, partition_by=["dataset"], mode="append")
+
+    def try_reports(files: DataFrame) -> None:
+        reports_of(files).write.format("noop").mode("overwrite").save()
+
+    def write_records(attempted: DataFrame) -> None:
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (attempted.select("file_name", "status", "reason", F.lit(finished).cast("timestamp_ntz").alias("finished_at"))
+         .write.mode("append").parquet(f"{root}/runs"))
 
-    failed = run_isolated(decided.where("status = 'ok'").select("file_name"), write_reports)
+    failed = run_isolated(decided.where("status = 'ok'").select("file_name"), write_reports, try_reports,
+                          lambda found: write_records(found.withColumn("status", F.lit("failed"))))
     result = decided.join(failed, "file_name", "left").withColumn(
         "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
     reason = (F.when(F.col("status") == "missing", "file not in lake")
-              .when(F.col("status") == "skipped", f"more than {max_cells} cells").otherwise(F.col("reason")))
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (result.where("status <> 'done_before'")
-     .select("file_name", "status", reason.alias("reason"), F.lit(finished).cast("timestamp_ntz").alias("finished_at"))
-     .write.mode("append").parquet(f"{root}/runs"))
+              .when(F.col("status") == "skipped", f"more than {max_cells} cells"))
+    write_records(result.where("status NOT IN ('done_before', 'failed')").withColumn("reason", reason))
     return result.select("file_name", lake.dataset_name(F.col("file_name")).alias("dataset"), "status", "n_columns", "n_data_lines")
 
 

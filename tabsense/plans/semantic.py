@@ -168,17 +168,27 @@ def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str
                   .select(*key, status.alias("status")), "column-plan")
     listed = lk.columns.join(plan.where("status = 'ok'"), key).select(*COLUMN_KEY, "file_name").distinct()
 
-    def type_columns(part: DataFrame) -> None:
+    def types_of(part: DataFrame) -> DataFrame:
         vc = join_dimension(lk.stored_vc, part.select(*COLUMN_KEY), COLUMN_KEY, "left_semi")
         votes = sem.vote(sem.all_shares(spark, vc, part, lk.lexicons))
-        votes.join(part, COLUMN_KEY).select(*key, _counted_types()).write.mode("append").parquet(f"{root}/typed")
+        return votes.join(part, COLUMN_KEY).select(*key, _counted_types())
+
+    def type_columns(part: DataFrame) -> None:
+        types_of(part).write.mode("append").parquet(f"{root}/typed")
+
+    def try_columns(part: DataFrame) -> None:
+        types_of(part).write.format("noop").mode("overwrite").save()
+
+    def write_records(attempted: DataFrame) -> None:
+        (attempted.select(*key, "status", "reason", F.current_timestamp().alias("finished_at"))
+         .write.mode("append").parquet(f"{root}/runs"))
 
-    failed = run_isolated(stored(listed, "columns-to-type"), type_columns).select(*key, "reason")
+    failed = run_isolated(stored(listed, "columns-to-type"), type_columns, try_columns,
+                          lambda found: write_records(found.withColumn("status", F.lit("failed")))).select(*key, "reason")
     result = plan.join(failed, key, "left").withColumn(
         "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
-    (result.where("status <> 'done_before'")
-     .select(*key, "status", F.coalesce("reason", F.when(F.col("status") == "missing", "not in the lake")).alias("reason"),
-             F.current_timestamp().alias("finished_at")).write.mode("append").parquet(f"{root}/runs"))
+    write_records(result.where("status NOT IN ('done_before', 'failed')")
+                  .withColumn("reason", F.when(F.col("status") == "missing", "not in the lake")))
     typed = spark.createDataFrame([], TYPED_SCHEMA)
     if path_exists(spark, f"{root}/typed"):
         typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{root}/typed")

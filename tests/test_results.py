@@ -149,6 +149,21 @@ def test_isolation_tries_halves(spark):
     assert [(r["id"], r["reason"]) for r in failed] == [(37, "ValueError: no")] and len(tried) < 40
 
 
+def test_isolation_bears_any_number_of_failures(spark):
+    items = spark.sql("SELECT * FROM VALUES " + ", ".join(f"({i})" for i in range(160)) + " AS t(id)")
+    recorded, outage = [], [False]
+
+    def work(part):
+        if outage[0] or any(r["id"] % 16 for r in part.collect()):
+            raise ValueError("no")
+
+    failed = run_isolated(items, work, record=lambda found: recorded.extend(r["id"] for r in found.collect())).collect()
+    assert sorted(r["id"] for r in failed) == sorted(recorded) == [i for i in range(160) if i % 16]
+    outage[0] = True
+    with pytest.raises(ValueError):
+        run_isolated(items, work)
+
+
 def _shares_by_hand(column_values, terms, detectors, matches):
     want = {}
     for (dataset, column), cells in column_values.items():
