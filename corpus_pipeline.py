@@ -19,9 +19,12 @@ from tabsense.session import checkpoint_root
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter."""
+    """Drop documents without a language: null texts and those without a letter.
+
+    Texts with a letter stay, also where no language could be learned.
+    """
     found = identify_language(docs, learn_profiles(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
