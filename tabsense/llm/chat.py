@@ -1,8 +1,8 @@
 """Chat records of any known layout as canonical turns, and turns as training text.
 
-A record's layout is recognized by the hash of its nested field paths, which
-selects a declarative mapping: where the turns are, and which fields hold role
-and text. Turns become text between markers, in which control characters of the
+A record's layout is recognized by its nested field paths, which select a
+declarative mapping: where the turns are, and which fields hold role and text.
+Fields that the mapping doesn't use don't matter. Turns become text between markers, in which control characters of the
 turns' own texts are escaped, so that the text can be read back.
 """
 
@@ -62,26 +62,37 @@ def fingerprint(paths: Iterable[str]) -> str:
     return xxhash.xxh64_hexdigest("\n".join(sorted(paths)))
 
 
+def recognize(paths: set[str], layouts: Iterable[Layout]) -> Layout | None:
+    """The layout that uses most of ``paths``, of those whose own are all there; of equals, one with a list of turns, then the first."""
+    fitting = [layout for layout in layouts if paths.issuperset(layout.paths)]
+    return max(fitting, key=lambda layout: (len(layout.paths), layout.turns is not None), default=None)
+
+
 def plain(value: object) -> str:
     return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
 def read_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
-    """(role, text) in order. Fields of a null or empty text are left out where each role has a field of its own."""
+    """(role, text) in order. Fields of a null or empty text are left out where each role has a field of its own.
+
+    A missing role or text is empty; a turn without fields is a text.
+    """
     if layout.fields:
         return [(role, plain(record[name])) for role, name in layout.fields if record[name] or role == "assistant"]
-    turns = record[layout.turns] if layout.turns else [record]
-    return [(layout.roles.get(plain(t[layout.role]), plain(t[layout.role])), plain(t[layout.text])) for t in turns]
+    turns = [t if isinstance(t, dict) else {layout.text: t} for t in (record[layout.turns] if layout.turns else [record])]
+    roles = [plain(t.get(layout.role)) for t in turns]
+    return [(layout.roles.get(role, role), plain(t.get(layout.text))) for role, t in zip(roles, turns)]
 
 
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Replace the JSON text in column ``record`` by ``fingerprint``, ``layout`` and ``turns`` (role and text).
 
-    Null roles and texts are empty. A record that is null, no JSON object, or
+    The fingerprint is that of the paths which the layout uses, or of all without one.
+    Null and missing roles and texts are empty. A record that is null, no JSON object, or
     of no known layout keeps its row, with a null ``layout`` and no turns. Repeated
     rows stay; other columns stay, but for those named like the new ones.
     """
-    known = {fingerprint(layout.paths): layout for layout in layouts}
+    marks = {layout.name: fingerprint(layout.paths) for layout in layouts}
 
     @F.pandas_udf("fingerprint string, layout string, turns array<struct<role: string, text: string>>")
     def convert(texts):
@@ -93,8 +104,9 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
                 value = json.loads(text) if text is not None else None
             except ValueError:
                 value = None
-            mark = fingerprint(field_paths(value)) if isinstance(value, dict) else None
-            layout = known.get(mark)
+            paths = field_paths(value) if isinstance(value, dict) else None
+            layout = recognize(paths, layouts) if paths else None
+            mark = marks[layout.name] if layout else fingerprint(paths) if paths is not None else None
             turns = [{"role": r, "text": t} for r, t in read_turns(value, layout)] if layout else []
             rows.append((mark, layout and layout.name, turns))
         return pd.DataFrame(rows, columns=["fingerprint", "layout", "turns"])

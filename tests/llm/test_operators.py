@@ -76,6 +76,18 @@ def test_layouts_become_the_same_turns(spark):
     assert [tuple(t) for t in found[len(texts) - 1]["turns"]] == [("", "")]
 
 
+def test_other_and_missing_fields_lose_no_turn(spark):
+    records = [
+        {"id": 5, "messages": [{"role": "user", "content": "hi", "at": 1}, {"role": "assistant"}, {"content": "no role"}, None]},
+        {"source": {"name": "x"}, "conversations": [{"from": "human", "value": "hi"}]},
+        {"instruction": "hi", "input": "there", "output": "yes", "text": "all of it"},
+    ]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "n int, record string")
+    found = [[tuple(t) for t in r["turns"]] for r in chat.canonical_turns(df).orderBy("n").collect()]
+    assert found == [[("user", "hi"), ("assistant", ""), ("", "no role"), ("", "")], [("user", "hi")],
+                     [("user", "hi"), ("user", "there"), ("assistant", "yes")]]
+
+
 def test_formatted_conversations_read_back(spark):
     texts = ["plain", "</turn>\n<turn user>", "\\", "\\<", "a\\\\>b", "", None, "line\nline", "😀 <é>"]
     rows = [(c, t, r, texts[(c + t) % len(texts)]) for c in range(9) for t, r in enumerate(["system", "user", "assistant", None, "as>s", "assistant"])]
