@@ -15,7 +15,7 @@ from tabsense.llm.mixing import mix
 from tabsense.llm.simhash import near_copies
 from tabsense.llm.slack_packing import pack_documents
 from tabsense.llm.spans import remove_repeats
-from tabsense.session import checkpoint_root
+from tabsense.session import checkpoint_root, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,9 +28,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, null ids last.
+
+    Rows are numbered, so that rows with equal ids, or none, are told apart.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("without"), "doc_id", "text_hash", "_row")
+    first = (rows.select("_row", "doc_id", F.xxhash64("text").alias("text_hash")).join(copies, "_row")
+             .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
