@@ -13,6 +13,7 @@ from .chat import canonical_turns, format_conversations, read_back, unescape
 from .graph_search import nearest
 from .language import held_out, identify_language, learn_profiles
 from .mixing import plan_mix
+from .periodic_runs import periodic_runs
 from .product_search import largest_products
 from .simhash import near_copies
 from .slack_packing import pack_documents
@@ -121,3 +122,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed rows of 4096 token ids."""
     return token_matrix(read_table(spark, folder, "documents"), capacity=4096)
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Of each document: its number of periodic runs, the longest one, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    top = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), top.alias("top"), F.sha2(listed, 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
+                    F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
