@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
 from .chat import canonical_turns, format_conversations, read_back, unescape
+from .collocations import top_collocations
 from .graph_search import nearest
 from .language import held_out, identify_language, learn_profiles
 from .mixing import plan_mix
@@ -134,3 +135,8 @@ def repeated_word_runs(docs: DataFrame) -> DataFrame:
                          F.sha2("collapsed", 256).alias("collapsed_sha256"))
             .select("doc_id", "n_runs", (-F.col("top.start")).alias("start"), "top.length", (-F.col("top.period")).alias("period"),
                     F.expr("1000 * top.length div -top.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return top_collocations(read_table(spark, folder, "documents"), most=2000)
