@@ -29,12 +29,12 @@ DENSE_CELLS = 1 << 22  # up to so many cells, a tile has a counter for each
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 as bytes, four for each if that is enough."""
-    return numbers.astype("<u4" if not len(numbers) or numbers.max() < 1 << 32 else "<u8").tobytes()
+    """Numbers from 0 as bytes, as few for each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
 
 
 def _unpacked(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"<u{len(data) // max(count, 1) or 4}").astype(np.int64)
+    return np.frombuffer(data, f"<u{len(data) // count}").astype(np.int64) if count else np.zeros(0, np.int64)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def _followed_pairs(blocks: DataFrame, words: DataFrame, bands: np.ndarray) -> D
             number = np.zeros(size, np.int64)  # of each word of the block, from 1; 0: a rare word or a break
             order = np.argsort(ids)
             number[places[order]] = np.arange(1, len(ids) + 1)
-            text = number[np.frombuffer(row.column("text")[0].as_py(), "<u4")]
+            text = number[np.frombuffer(row.column("text")[0].as_py(), np.min_scalar_type(size - 1))]
             text = np.concatenate([text, [0, 0]])
             both = np.flatnonzero((text[:-2] > 0) & (text[1:-1] > 0))
             triples = np.stack([text[both + i] for i in range(3)])
