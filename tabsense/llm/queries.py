@@ -16,6 +16,7 @@ from .language import held_out, identify_language, learn_profiles
 from .mixing import plan_mix
 from .periodic_runs import periodic_runs
 from .product_search import largest_products
+from .repeated_bytes import remove_repeated_bytes
 from .simhash import near_copies
 from .slack_packing import pack_documents
 from .spans import remove_repeats
@@ -140,3 +141,10 @@ def repeated_word_runs(docs: DataFrame) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words stick together most."""
     return top_collocations(read_table(spark, folder, "documents"), most=2000)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the stretches of 400 bytes or more that occur anywhere else."""
+    left = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), window=400)
+    return left.select("doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["length"]).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
