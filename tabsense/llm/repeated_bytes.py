@@ -120,7 +120,7 @@ def _places(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """The text of each passage that is listed under ``wanted``."""
+    """The text of each passage that is listed under ``wanted``. Takes all columns, so that Spark deals the texts out only once for this and the result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             text, wanted = utf8(row, "text")[0], row.column("wanted").flatten()
@@ -128,7 +128,7 @@ def _texts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([*(wanted.field(c) for c in ("anchor", "print", "copies")),
                                    pa.array([text[a:b] for a, b in zip(start, end)], pa.binary())], names=["anchor", "print", "copies", "passage"])
 
-    return docs.select("text", "wanted").mapInArrow(run, "anchor long, print long, copies long, passage binary")
+    return docs.mapInArrow(run, "anchor long, print long, copies long, passage binary")
 
 
 def _covered(found: DataFrame, window: int) -> DataFrame:
