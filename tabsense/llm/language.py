@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from .words import slices
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 1000
+BLANK = 1  # stands for the end of a word in the number of an n-gram; 0 would make " a" the same as "a"
+PARTS = 1_000_000  # that texts are dealt into by hash, to choose a share of them
 
 
 @cache
@@ -38,8 +39,9 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(len(points) + 2, np.int64)
     padded[1:-1] = np.where(letter, points, 0)
     padded = padded[np.concatenate([[True], (padded[1:] != 0) | (padded[:-1] != 0)])]  # one blank between words
+    inside = padded[1:-1] != 0
+    padded[padded == 0] = BLANK
     first, middle, last = padded[:-2], padded[1:-1], padded[2:]
-    inside = middle != 0
     grams = np.concatenate([middle[inside], (padded[:-1] << 21 | padded[1:]), (first << 42 | middle << 21 | last)[inside]])
     grams.sort()
     starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -72,22 +74,26 @@ class Profiles:
         return self.languages[best], 1 - float(out_of_place[best]) / (self.missing * len(own))
 
 
-def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int = 20_000) -> Profiles:
+def learn_profiles(labelled: DataFrame, size: int = 400, rows_per_language: int = 20_000,
+                   most_languages: int = 10_000) -> Profiles:
     """Learn a profile of ``size`` n-grams for each value of ``lang`` from whole texts (``text``).
 
     Each language is learned from about ``rows_per_language`` of its rows,
-    chosen by a hash of the text; all, if it has fewer. Rows with a null ``lang``
-    or ``text`` teach nothing.
+    chosen by a hash of the text; all, if it has fewer. Rows of the text with the
+    smallest hash are always among them, so no language is left out. Rows with a
+    null ``lang`` or ``text`` teach nothing. The profiles are held in memory, so more
+    than ``most_languages`` are an error.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"column lang has more than {MOST_LANGUAGES} values; these are not language codes")
-    if not sizes:
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS))
+    languages = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(part).alias("least")).limit(most_languages + 1).collect()
+    if len(languages) > most_languages:
+        raise ValueError(f"column lang has more than most_languages={most_languages} values")
+    if not languages:
         return Profiles([], np.zeros(0, np.int64), np.zeros((0, 0), np.int64), size)
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))]),
-                         F.col("lang"))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    upto = [(r["lang"], max(r["least"], int(PARTS * min(1.0, rows_per_language / r["n"])) - 1)) for r in languages]
+    chosen = (labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(upto, "lang string, upto long")), "lang")
+              .where(part <= F.col("upto")).select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2000):

@@ -126,7 +126,7 @@ def test_ngrams_are_counted_over_the_whole_text():
                 want[gram] += 1
 
     def number(gram):
-        points = [0 if c == " " else ord(c) for c in gram]
+        points = [language.BLANK if c == " " else ord(c) for c in gram]
         return sum(p << 21 * (len(points) - 1 - i) for i, p in enumerate(points))
 
     expected = defaultdict(int)
@@ -143,6 +143,45 @@ def test_held_out_languages_are_found(spark):
     assert right >= 0.97 * all_rows > 0
 
 
+def test_each_language_is_learned_whatever_its_texts_share(spark):
+    rows = [(f"l{n}", f"{chr(97 + n)}{chr(98 + n)} " * 9) for n in range(20) for _ in range(50)]
+    profiles = language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"), rows_per_language=20)
+    assert profiles.languages == sorted({lang for lang, _ in rows})
+    with pytest.raises(ValueError):
+        language.learn_profiles(spark.createDataFrame(rows, "lang string, text string"), most_languages=19)
+
+
+def slow_nearest(text, texts_by_lang, size):
+    """The language whose profile is least out of place, by sorting n-grams and adding up distances one by one."""
+    def profile(texts):
+        counts = defaultdict(int)
+        for word in "".join(c if c.isalpha() else " " for c in "\n".join(texts).lower()).split():
+            word = f" {word} "
+            for n in (1, 2, 3):
+                for i in range(len(word) - n + 1):
+                    if word[i:i + n].strip():
+                        counts[word[i:i + n]] += 1
+        number = {gram: sum((language.BLANK if c == " " else ord(c)) << 21 * (len(gram) - 1 - i) for i, c in enumerate(gram)) for gram in counts}
+        return sorted(counts, key=lambda g: (-counts[g], number[g]))[:size]
+
+    own = profile([text])
+    ranks = {lang: {g: n for n, g in enumerate(profile(texts))} for lang, texts in texts_by_lang.items()}
+    distance = {lang: sum(abs(r[g] - n) if g in r else size for n, g in enumerate(own)) for lang, r in ranks.items()}
+    best = min(sorted(distance), key=distance.get)
+    return best, 1 - distance[best] / (size * len(own))
+
+
+def test_nearest_profile_is_that_of_a_slow_search(spark):
+    rng = random.Random(2)
+    letters = {"aa": "abcdefg", "bb": "cdefghij", "cc": "aeiou\u00e9lmn"}
+    texts = {lang: [" ".join("".join(rng.choices(own, k=rng.randrange(1, 7))) for _ in range(30)) for _ in range(8)] for lang, own in letters.items()}
+    profiles = language.learn_profiles(spark.createDataFrame([(k, t) for k, own in texts.items() for t in own], "lang string, text string"), size=60)
+    for _ in range(60):
+        text = " ".join("".join(rng.choices("".join(letters.values()), k=4)) for _ in range(rng.randrange(1, 20)))
+        lang, score = profiles.predict(text)
+        assert (lang, pytest.approx(score)) == slow_nearest(text, texts, 60)
+
+
 def test_odd_texts_have_no_language(docs, no_docs):
     profiles = language.learn_profiles(docs)
     for r in language.identify_language(docs.withColumn("score", F.lit("clash")), profiles).collect():
