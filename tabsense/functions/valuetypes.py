@@ -123,3 +123,8 @@ def value_type(value: Column) -> Column:
 def format_datetime(ts: Column) -> Column:
     """Timestamps in reports: ``yyyy/MM/dd HH:mm:ss`` on a 24-hour clock."""
     return F.date_format(ts, "yyyy/MM/dd HH:mm:ss")
+
+
+def typed_value(value: Column, kind: str) -> Column:
+    """A text as a value of an inferred column type: numbers by value, times by the first layout that fits."""
+    return {"string": value, "timestamp": parse_datetime(value)}.get(kind, value.try_cast(kind))

@@ -12,8 +12,9 @@ from ..sources.files import SCHEMA, list_lake_files, read_lake_files
 from ..sources.lexicons import clean_lexicons
 from ..sources.sinks import read_csv, write_csv, write_json_lines
 from ..sources.tables import read_table
+from ..sources.typed import STATISTICS, write_typed_tables
 from .isolation import run_isolated
-from .lake import lines
+from .lake import lake_inferred_schema, lines
 
 
 def ingest_lake_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -41,6 +42,23 @@ def ingest_lake_files(spark: SparkSession, source: str, target: str | None = Non
     return read_table(spark, target, "lake_lines")
 
 
+def load_typed_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every lake file as a Parquet table of its own, with clean column names and the inferred column types.
+
+    Below ``target``, ``tables`` has a folder per file (``sources.typed.table_folder``) and
+    ``failures`` lists files that could not be written. Returns a row per column of
+    each table as it reads back: its rows, non-NULL cells and distinct values.
+    """
+    target = target or new_run_dir(spark, "typed_tables")
+    schema = stored(lake_inferred_schema(spark, folder), "lake-schema")
+    write_typed_tables(lines(spark, folder), schema, target)
+    failed = spark.read.parquet(f"{target}/failures").select("file_name")
+    found = spark.read.schema(STATISTICS).parquet(f"{target}/statistics/*")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_filled", "n_distinct")]
+    return (schema.join(failed, "file_name", "left_anti").join(found, ["file_name", "position"], "left")
+            .select("file_name", "column_name", "position", F.col("inferred_type").alias("type"), *counts))
+
+
 def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), lines(spark, folder))
 
