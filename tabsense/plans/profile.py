@@ -21,7 +21,7 @@ from .isolation import run_isolated
 from .lake import lines
 
 
-def _reports(lake_lines: DataFrame) -> DataFrame:
+def reports(lake_lines: DataFrame) -> DataFrame:
     """Reports of all files in ``lake_lines``, whose data lines are parsed once."""
     typed = stored(typed_value_counts(prof.value_counts(lake.lake_cells(lake_lines))), "typed-value-counts")
     return profile_reports(typed, lake.lake_columns(lake_lines))
@@ -29,7 +29,7 @@ def _reports(lake_lines: DataFrame) -> DataFrame:
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """The nested profile report of each dataset of the lake (one row per dataset)."""
-    return _reports(lines(spark, folder))
+    return reports(lines(spark, folder))
 
 
 RUN_LOG_SCHEMA = "file_name string, status string, reason string, finished_at timestamp_ntz"
@@ -72,7 +72,7 @@ def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
 
     def reports_of(files: DataFrame) -> DataFrame:
         part = join_dimension(ll, files, ["file_name"], "left_semi", spread=["file_name", "line_no"])
-        return _reports(part).withColumn("dataset", F.col("dataset_name"))
+        return reports(part).withColumn("dataset", F.col("dataset_name"))
 
     def write_reports(files: DataFrame) -> None:
         write_json_lines(reports_of(files), reports, partition_by=["dataset"], mode="append")

@@ -55,3 +55,21 @@ def new_attempt(path: str) -> str:
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
     """The attempt that counts as the table at ``path``: of those that finished, the first by name."""
     return next((f"{path}/{d}" for d in list_subdirs(spark, path) if committed(spark, f"{path}/{d}")), None)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def write_new_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; an error if there is one of that name already."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
