@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import copy
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +23,7 @@ from ..operators.versions import KEY, version_order
 from ..session import table_path
 from ..sources import lake
 from ..sources.storage import is_file, path_exists
-from .changelog import read_latest, run_to_end, stream_dir
+from .changelog import read_latest, read_sums, run_sums_to_end, run_to_end, stream_dir
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -41,9 +44,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
 _LAKE_KEY = ["file_name", "kind", "position", "value"]
 
 
-def lake_count_updates(lines: DataFrame) -> DataFrame:
-    """Running counts that do not need the header: cells by (file, position, value), lines by width,
-    and the header line itself. A data line may arrive before its header."""
+def _line_parts(lines: DataFrame, key: list[str]) -> DataFrame:
+    """What can be counted without the header: cells by (position, value), lines by width, and the header line itself."""
     fields = lake.split_fields(F.col("line"))
     header = F.array(F.struct(F.lit("header").alias("kind"), F.lit(0).alias("position"),
                               lake.strip_cr(F.col("line")).alias("value")))
@@ -52,8 +54,12 @@ def lake_count_updates(lines: DataFrame) -> DataFrame:
     width = F.array(F.struct(F.lit("width").alias("kind"), F.size(fields).alias("position"),
                              F.lit(None).cast("string").alias("value")))
     rows = F.when(F.col("line_no") == 0, header).when(F.size(fields) > 0, F.concat(cells, width))
-    return (lines.select("file_name", F.inline(rows))
-            .groupBy(*_LAKE_KEY).agg(F.count("*").alias("n")))
+    return lines.select(*key, F.inline(rows))
+
+
+def lake_count_updates(lines: DataFrame) -> DataFrame:
+    """Running counts by file. A data line may arrive before its header."""
+    return _line_parts(lines, ["file_name"]).groupBy(*_LAKE_KEY).agg(F.count("*").alias("n"))
 
 
 def lake_counts_result(spark: SparkSession, counts: DataFrame) -> DataFrame:
@@ -80,6 +86,66 @@ def streaming_lake_value_counts(spark: SparkSession, folder: str, run_id: str |
     return lake_counts_result(spark, counts)
 
 
+# ---- value counts of files that are exported again ---------------------------
+
+_LINE_SCHEMA = "file_name string, export_no long, line_no long, line string"
+_LINE_PARTS = 32  # that the state of a file is divided into
+
+
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a stream of exports once, and none that is older than what its part of the file has seen.
+
+    State for each part of a file: its newest export, and a bit for each line of
+    that one. What a replaced export left there is dropped as the next one arrives.
+    """
+    def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        export, bits = state.get if state.exists else (-1, b"")
+        seen = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+        for frame in frames:
+            newest = int(frame["export_no"].max())
+            if newest > export:
+                export, seen = newest, np.zeros(0, bool)
+            frame = frame[frame["export_no"] == export].drop_duplicates("line_no")
+            place = frame["line_no"].to_numpy() // _LINE_PARTS
+            if len(place) and place.max() >= len(seen):
+                seen = np.append(seen, np.zeros(max(int(place.max()) + 1 - len(seen), len(seen)), bool))
+            frame = frame[~seen[place]]
+            seen[place] = True
+            yield frame[["file_name", "export_no", "line_no", "line"]]
+        state.update((export, np.packbits(seen).tobytes()))
+
+    return (lines.withColumn("part", F.pmod("line_no", F.lit(_LINE_PARTS))).groupBy("file_name", "part")
+            .applyInPandasWithState(run, _LINE_SCHEMA, "export_no long, seen binary", "append", "NoTimeout"))
+
+
+def export_counts(lines: DataFrame) -> DataFrame:
+    """Counts of one batch by file and export; every export has a row, also one without cells."""
+    key = ["file_name", "export_no"]
+    there = lines.select(*key).distinct().select(*key, F.lit("export").alias("kind"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("value"))
+    return _line_parts(lines, key).unionByName(there).groupBy("export_no", *_LAKE_KEY).agg(F.count("*").alias("n"))
+
+
+def of_newest_exports(counts: DataFrame) -> DataFrame:
+    """The counts that stand: those of each file's newest export."""
+    newest = counts.groupBy("file_name").agg(F.max("export_no").alias("export_no"))
+    return join_dimension(counts, newest, ["file_name", "export_no"], spread=["position", "value"])
+
+
+def streaming_reexported_value_counts(spark: SparkSession, folder: str, run_id: str | None = None,
+                                      max_files: int | None = None) -> DataFrame:
+    """Value counts of the lake while its files (``lake_lines``) are exported again (``lake_reexports``), in any order.
+
+    A newer export takes back all that its file counted for before.
+    """
+    root = stream_dir(spark, "reexported_value_counts", run_id)
+    columns = ["file_name", "export_no", "line_no", "line"]
+    first = read_stream(spark, folder, "lake_lines", max_files).withColumn("export_no", F.lit(0).cast("long"))
+    lines = first.select(*columns).unionByName(read_stream(spark, folder, "lake_reexports", max_files).select(*columns))
+    run_sums_to_end(newest_lines(lines), root, export_counts)
+    schema = "export_no long, file_name string, kind string, position int, value string, n long"
+    return lake_counts_result(spark, read_sums(spark, root, schema, "n", of_newest_exports))
+
+
 # ---- request versions ----------------------------------------------------
 
 def latest_version_updates(requests: DataFrame) -> DataFrame:
