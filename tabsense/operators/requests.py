@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.missing import MISSING_TOKENS, is_missing
 from ..functions.valuetypes import parse_twelve_hour
+from .ranges import find_range
 
 TIMESTAMP_COLUMNS = {
     "created_date": "created_at",
@@ -106,6 +107,28 @@ def borough_imputation(df: DataFrame) -> DataFrame:
                      (F.col("borough").isNull() & filled.isNotNull()).alias("imputed"))
 
 
+def house_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with ``zip5``, ``number`` (1 to 9 digits that start the address before a space) and ``street`` (the rest, lower-cased)."""
+    address = r"(?s)^([0-9]{1,9}) (.*)\z"
+    number = F.nullif(F.regexp_extract("incident_address", address, 1), F.lit(""))
+    street = F.nullif(F.lower(F.trim(F.regexp_extract("incident_address", address, 2))), F.lit(""))
+    return df.withColumns({"zip5": zip5(F.col("incident_zip")), "number": number.cast("long"), "street": street})
+
+
+def address_ranges(df: DataFrame) -> DataFrame:
+    """For each borough, street and ZIP code found together, the lowest and the highest house number."""
+    known = house_numbers(df).where("borough IS NOT NULL AND street IS NOT NULL AND number IS NOT NULL AND zip5 IS NOT NULL")
+    return (known.groupBy("borough", "street", "zip5").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+            .withColumn("width", F.col("high") - F.col("low")))
+
+
+def zip_from_ranges(df: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows without a ZIP code with that of the narrowest range their house number lies in, ties going to the lowest code."""
+    unknown = house_numbers(df).where("zip5 IS NULL").select("unique_key", "incident_address", "borough", "street", "number")
+    found = find_range(unknown, ranges, "number", ["borough", "street"], ["width", "zip5"])
+    return found.select("unique_key", "incident_address", "borough", F.lpad(F.col("zip5").cast("string"), 5, "0").alias("zip_code"), "low", "high")
+
+
 def clean_requests(df: DataFrame, dropped: list[str]) -> DataFrame:
     """One projection: drop ``dropped``, type the dates, canonical complaints, filled boroughs."""
     out = []

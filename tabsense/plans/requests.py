@@ -70,6 +70,13 @@ def borough_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return rq.borough_imputation(raw(spark, folder))
 
 
+def zip_from_address_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """ZIP codes for the requests without one, looked up in a table of house-number ranges that is written first."""
+    target = new_run_dir(spark, "address_ranges")
+    write_parquet(rq.address_ranges(raw(spark, folder)), target)
+    return rq.zip_from_ranges(raw(spark, folder), spark.read.parquet(target))
+
+
 def filter_requests(spark: SparkSession, folder: str) -> DataFrame:
     return an.filter_requests(cleaned(spark, folder))
 
