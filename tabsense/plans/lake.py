@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import columns as colops
 from ..operators import profile as prof
+from ..operators.dependencies import column_dependencies as dependencies
 from ..session import new_run_dir, stored
 from ..sources import lake
 from ..sources.sinks import write_parquet
@@ -118,3 +119,8 @@ def typed_column_stats(spark: SparkSession, folder: str) -> DataFrame:
 def value_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of the same value within a column."""
     return prof.value_variants(stored(_vc(spark, folder), "value-counts"))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of a lake file determines each other one."""
+    return dependencies(lines(spark, folder))

@@ -109,3 +109,15 @@ SELECT c.dataset, c.column_name,
             THEN v.n ELSE 0 END) / sum(v.n) > 60, false) AS sparse
 FROM lake_columns c LEFT JOIN vc v ON c.dataset = v.dataset AND c.column_name = v.column_name
 GROUP BY c.dataset, c.column_name""")
+
+COLUMN_DEPENDENCIES_SQL = _with("""
+, together AS (SELECT a.file_name, a.position AS x, b.position AS y, a.value AS v, b.value AS w, count(*) AS n
+           FROM cells a JOIN cells b ON a.file_name = b.file_name AND a.line_no = b.line_no AND a.position <> b.position
+           WHERE a.value IS NOT NULL AND b.value IS NOT NULL GROUP BY ALL),
+best AS (SELECT file_name, x, y, v, max(n) AS most, sum(n) AS n FROM together GROUP BY ALL),
+kept AS (SELECT file_name, x, y, CAST(sum(n) AS BIGINT) AS n_lines, CAST(count(*) AS BIGINT) AS n_values, CAST(sum(most) AS BIGINT) AS n_kept
+         FROM best GROUP BY ALL)
+SELECT a.file_name, a.column_name AS determinant, b.column_name AS dependent, coalesce(n_lines, 0) AS n_lines,
+       coalesce(n_values, 0) AS n_values, coalesce(n_kept, 0) AS n_kept, n_kept / n_lines AS strength, coalesce(n_kept = n_lines, false) AS holds
+FROM lake_columns a JOIN lake_columns b ON a.file_name = b.file_name AND a.position <> b.position
+LEFT JOIN kept k ON k.file_name = a.file_name AND k.x = a.position AND k.y = b.position""")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabsense.operators.dependencies import column_dependencies
 from tabsense.plans import lake, lake_sql
 from tests.helpers import assert_same, data_dir, run_sql
 
@@ -24,6 +25,7 @@ CASES = [
     ("dataset_cell_gate", lake_sql.DATASET_CELL_GATE_SQL),
     ("column_distinct_gate", lake_sql.COLUMN_DISTINCT_GATE_SQL),
     ("lake_missing_rates", lake_sql.LAKE_MISSING_RATES_SQL),
+    ("column_dependencies", lake_sql.COLUMN_DEPENDENCIES_SQL),
 ]
 
 
@@ -32,3 +34,15 @@ CASES = [
 def test_lake_query_matches_sql(spark, folder, name, sql):
     path = data_dir(folder)
     assert_same(getattr(lake, name)(spark, path), run_sql(path, sql))
+
+
+def test_dependencies_in_a_wide_file(spark):
+    # A made-up file with hundreds of columns: the second half repeats the first.
+    width = 150
+    lines = ["\t".join(f"c{n}" for n in range(2 * width))]
+    lines += ["\t".join(f"{n * line % 7}" for n in [*range(width)] * 2) for line in range(12)]
+    df = spark.createDataFrame([("wide.tsv.gz", n, line) for n, line in enumerate(lines)], "file_name string, line_no long, line string")
+    found = {(r["determinant"], r["dependent"]): r for r in column_dependencies(df).collect()}
+    assert len(found) == 2 * width * (2 * width - 1)
+    assert all(found[f"c{n}", f"c{n + width}"]["holds"] for n in range(width))
+    assert found["c7", "c1"][3:] == (12, 1, 2, 2 / 12, False)
