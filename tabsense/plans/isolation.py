@@ -10,8 +10,10 @@ TRIAL_AFTER = 100
 
 
 def run_isolated(items: DataFrame, work: Callable[[DataFrame], None], trial: Callable[[DataFrame], None] | None = None,
-                 record: Callable[[DataFrame], None] | None = None) -> DataFrame:
-    """Call ``work`` with all ``items``; if that fails, with either half, and so on down to single items.
+                 record: Callable[[DataFrame], None] | None = None, parts: list[DataFrame] | None = None) -> DataFrame:
+    """Call ``work`` with all ``items``, or one after the other with the ``parts`` they are given in.
+
+    If that fails, it is called with either half, and so on down to single items.
 
     Returns the failed items with a ``reason``; ``record`` gets each as soon as
     it is found. One bad item among a million costs some twenty smaller runs, not
@@ -24,7 +26,7 @@ def run_isolated(items: DataFrame, work: Callable[[DataFrame], None], trial: Cal
     spark = items.sparkSession
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema) + ", reason string"
     failed: list[tuple] = []
-    waiting = [(items, 0)]
+    waiting = [(part, 0) for part in reversed(parts or [items])]
     good, in_a_row = None, 0
     while waiting:
         part, depth = waiting.pop()

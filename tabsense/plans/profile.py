@@ -11,11 +11,10 @@ from ..operators import approx as apx
 from ..operators import profile as prof
 from ..operators import sampling as smp
 from ..operators.report import profile_reports, typed_value_counts
-from ..session import new_run_dir, stored
+from ..session import new_run_dir, stored, stored_path
 from ..sources import lake
 from ..sources.manifests import dataset_manifest_entries
 from ..sources.sinks import write_json_lines
-from ..sources.storage import path_exists
 from ..sources.tables import read_table
 from .isolation import run_isolated
 from .lake import lines
@@ -33,6 +32,8 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RUN_LOG_SCHEMA = "file_name string, status string, reason string, finished_at timestamp_ntz"
+INVENTORY_SCHEMA = "file_name string, n_columns int, n_data_lines long"
+PART_LINES = 50_000_000
 
 
 def _latest_status(runs: DataFrame) -> DataFrame:
@@ -43,56 +44,74 @@ def _latest_status(runs: DataFrame) -> DataFrame:
 
 
 def profile_lake(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 max_cells: int | None = None) -> DataFrame:
-    """Profile every file listed in the dataset manifests; resumable.
+                 max_cells: int | None = None, part_lines: int = PART_LINES) -> DataFrame:
+    """Profile every file listed in the dataset manifests; a stopped run goes on where it was.
 
     Earlier run records (the ``profile_runs`` table and those of a run into the
     same ``out_dir``) decide what to skip: a file whose latest record is ok is
-    done. Listed files are read in one pass, their reports written as JSON Lines
+    done. The lines of the other listed files are read once and dealt out to parts of
+    about ``part_lines`` lines. Part by part, reports are written as JSON Lines
     below ``reports``, by run and dataset, and a run record is appended for every
-    file attempted. A file that makes the pass fail is
-    found, recorded with its reason at once and left out.
+    file, so a later run repeats one part at most. A file that makes its part fail is
+    found, recorded with its reason at once and left out. Files with more than ``max_cells``
+    cells are skipped, if that is set.
     """
     root = out_dir or new_run_dir(spark, "profile_lake")
-    reports = f"{root}/reports/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
+    written = f"{root}/reports/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}"
     ll = lines(spark, folder)
-    listed = (dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), ll)
-              .groupBy("file_name").agg(F.bool_or("exists").alias("exists")))
-    history = read_table(spark, folder, "profile_runs").select("file_name", "status", "reason", "finished_at")
-    if path_exists(spark, f"{root}/runs"):
-        history = history.unionByName(spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{root}/runs"))
-    inventory = lake.file_inventory(ll).select("file_name", "n_columns", "n_data_lines", "n_cells")
-    plan = (listed.join(_latest_status(history), "file_name", "left")
-            .join(inventory, "file_name", "left"))
-    status = (F.when(F.col("last_status") == "ok", F.lit("done_before"))
-              .when(~F.col("exists"), F.lit("missing")))
-    if max_cells is not None:
-        status = status.when(F.col("n_cells") > max_cells, F.lit("skipped"))
-    decided = stored(plan.select("file_name", status.otherwise(F.lit("ok")).alias("status"), "n_columns", "n_data_lines"), "profile-plan")
+    for name, schema in (("runs", RUN_LOG_SCHEMA), ("inventory", INVENTORY_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(f"{root}/{name}")
+    history = (read_table(spark, folder, "profile_runs").select("file_name", "status", "reason", "finished_at")
+               .unionByName(spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{root}/runs")))
+    sizes = ll.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    listed = dataset_manifest_entries(read_table(spark, folder, "manifest_lines"), sizes).select("file_name").distinct()
+    status = F.when(F.col("last_status") == "ok", "done_before").when(F.col("n_lines").isNull(), "missing").otherwise("ok")
+    decided = stored(listed.join(_latest_status(history), "file_name", "left").join(sizes, "file_name", "left")
+                     .select("file_name", status.alias("status"), "n_lines"), "profile-plan")
+
+    def write_records(attempted: DataFrame) -> None:
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (attempted.select("file_name", "status", F.col("reason").cast("string"), F.lit(finished).cast("timestamp_ntz").alias("finished_at"))
+         .write.mode("append").parquet(f"{root}/runs"))
+
+    write_records(decided.where("status = 'missing'").withColumn("reason", F.lit("file not in lake")))
+    todo = decided.where("status = 'ok'")
+    count = -(-(todo.agg(F.sum("n_lines")).first()[0] or 0) // part_lines)
+    todo = todo.select("file_name", F.pmod(F.xxhash64("file_name"), F.lit(max(count, 1))).cast("int").alias("part"))
+    dealt = stored_path(spark, "listed-lines")
+    (join_dimension(ll, todo, ["file_name"], spread=["line_no"]).hint("rebalance", "part")  # a huge part is written by several tasks
+     .write.partitionBy("part").parquet(dealt))
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        own = spark.read.schema(ll.schema).parquet(f"{dealt}/part={files.first()['part']}")
+        return join_dimension(own, files.select("file_name"), ["file_name"], "left_semi", spread=["line_no"])
 
     def reports_of(files: DataFrame) -> DataFrame:
-        part = join_dimension(ll, files, ["file_name"], "left_semi", spread=["file_name", "line_no"])
-        return reports(part).withColumn("dataset", F.col("dataset_name"))
+        return reports(lines_of(files)).withColumn("dataset", F.col("dataset_name"))
 
-    def write_reports(files: DataFrame) -> None:
-        write_json_lines(reports_of(files), reports, partition_by=["dataset"], mode="append")
+    def profile_part(files: DataFrame) -> None:
+        too_large = F.lit(False) if max_cells is None else F.col("n_cells") > max_cells
+        found = stored(lake.file_inventory(lines_of(files)).withColumn("status", F.when(too_large, "skipped").otherwise("ok")), "part-inventory")
+        fit = files.join(found.where("status = 'ok'").select("file_name"), "file_name", "left_semi").select("file_name", "part")
+        if not fit.isEmpty():
+            write_json_lines(reports_of(fit), written, partition_by=["dataset"], mode="append")
+        found.select("file_name", "n_columns", "n_data_lines").write.mode("append").parquet(f"{root}/inventory")
+        write_records(found.withColumn("reason", F.when(F.col("status") == "skipped", f"more than {max_cells} cells")))
 
     def try_reports(files: DataFrame) -> None:
         reports_of(files).write.format("noop").mode("overwrite").save()
 
-    def write_records(attempted: DataFrame) -> None:
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        (attempted.select("file_name", "status", "reason", F.lit(finished).cast("timestamp_ntz").alias("finished_at"))
-         .write.mode("append").parquet(f"{root}/runs"))
-
-    failed = run_isolated(decided.where("status = 'ok'").select("file_name"), write_reports, try_reports,
-                          lambda found: write_records(found.withColumn("status", F.lit("failed"))))
-    result = decided.join(failed, "file_name", "left").withColumn(
-        "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
-    reason = (F.when(F.col("status") == "missing", "file not in lake")
-              .when(F.col("status") == "skipped", f"more than {max_cells} cells"))
-    write_records(result.where("status NOT IN ('done_before', 'failed')").withColumn("reason", reason))
-    return result.select("file_name", lake.dataset_name(F.col("file_name")).alias("dataset"), "status", "n_columns", "n_data_lines")
+    run_isolated(todo, profile_part, try_reports, lambda found: write_records(found.withColumn("status", F.lit("failed"))),
+                 parts=[todo.where(F.col("part") == n) for n in range(count)])
+    known = spark.read.schema(INVENTORY_SCHEMA).parquet(f"{root}/inventory").dropDuplicates(["file_name"])
+    # Counts of files that were done before this folder was begun, and of those that failed.
+    others = decided.where("status <> 'missing'").join(known, "file_name", "left_anti").select("file_name")
+    counts = stored(known.unionByName(lake.file_inventory(join_dimension(ll, others, ["file_name"], "left_semi", spread=["line_no"]))
+                                      .select(*known.columns)), "file-counts")
+    last = _latest_status(spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{root}/runs"))
+    now = F.when(F.col("status") == "ok", F.coalesce("last_status", "status")).otherwise(F.col("status"))
+    return (decided.join(counts, "file_name", "left").join(last, "file_name", "left")
+            .select("file_name", lake.dataset_name(F.col("file_name")).alias("dataset"), now.alias("status"), "n_columns", "n_data_lines"))
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,9 +149,14 @@ def _counted_types() -> Column:
 TYPED_SCHEMA = "file_name string, column_name string, semantic_types array<struct<semantic_type: string, count: bigint>>"
 
 
-def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str) -> DataFrame:
+PART_COLUMNS = 20_000
+
+
+def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str, part_columns: int = PART_COLUMNS) -> DataFrame:
     """Type the columns that column manifests list, but for those in ``earlier`` (like ``TYPED_SCHEMA``) or typed by a run into ``root``.
 
+    About ``part_columns`` columns are typed at a time, and count from then on, so a stopped run loses one part at most.
+
     Below ``root``: ``typed``, the labels of each column; ``runs``, a record of
     every column attempted; ``reports``, JSON Lines by run and dataset, of which
     the newest run's hold earlier results too. Returns (file_name, column_name, status, semantic_types).
@@ -183,8 +188,11 @@ def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str
         (attempted.select(*key, "status", "reason", F.current_timestamp().alias("finished_at"))
          .write.mode("append").parquet(f"{root}/runs"))
 
-    failed = run_isolated(stored(listed, "columns-to-type"), type_columns, try_columns,
-                          lambda found: write_records(found.withColumn("status", F.lit("failed")))).select(*key, "reason")
+    listed = stored(listed, "columns-to-type")
+    parts = -(-listed.count() // part_columns)
+    part = F.pmod(F.xxhash64("file_name", "column_name"), F.lit(max(parts, 1)))
+    failed = run_isolated(listed, type_columns, try_columns, lambda found: write_records(found.withColumn("status", F.lit("failed"))),
+                          parts=[listed.where(part == n) for n in range(parts)]).select(*key, "reason")
     result = plan.join(failed, key, "left").withColumn(
         "status", F.when(F.col("reason").isNotNull(), "failed").otherwise(F.col("status")))
     write_records(result.where("status NOT IN ('done_before', 'failed')")
@@ -199,7 +207,7 @@ def _type_listed(spark: SparkSession, folder: str, earlier: DataFrame, root: str
     return result.select(*key, "status").join(now, key, "left")
 
 
-def semantic_type_lake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def semantic_type_lake(spark: SparkSession, folder: str, out_dir: str | None = None, part_columns: int = PART_COLUMNS) -> DataFrame:
     """Type every (file, column) listed in the column manifests and write one report per dataset.
 
     Entries naming a missing file or column, and columns that fail, are
@@ -207,7 +215,7 @@ def semantic_type_lake(spark: SparkSession, folder: str, out_dir: str | None = N
     that run is continued.
     """
     none = spark.createDataFrame([], TYPED_SCHEMA)
-    return _type_listed(spark, folder, none, out_dir or new_run_dir(spark, "semantic_reports"))
+    return _type_listed(spark, folder, none, out_dir or new_run_dir(spark, "semantic_reports"), part_columns)
 
 
 def semantic_type_resume(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -192,6 +192,53 @@ def test_profile_lake_resumes(spark):
     assert reports.select("dataset_name").distinct().count() == sum(1 for s in first.values() if s == "ok")
 
 
+def _stopping(writer, after):
+    """``writer``, but the run is stopped from outside at a later call."""
+    calls = []
+
+    def write(*args, **kwargs):
+        calls.append(args)
+        if len(calls) > after:
+            raise KeyboardInterrupt
+        return writer(*args, **kwargs)
+
+    return write
+
+
+def test_profile_lake_goes_on_after_a_stop(spark, monkeypatch):
+    folder = data_dir("odd")
+    out, whole = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    want = profile.profile_lake(spark, folder, out_dir=whole).collect()
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(profile, "write_json_lines", _stopping(profile.write_json_lines, 1))
+        profile.profile_lake(spark, folder, out_dir=out, part_lines=40)
+    finished = {r["file_name"] for r in spark.read.parquet(f"{out}/runs").where("status = 'ok'").collect()}
+    todo = {r["file_name"] for r in want if r["status"] == "ok"}
+    assert finished and finished < todo
+    got = profile.profile_lake(spark, folder, out_dir=out, part_lines=40).collect()
+    assert {r["file_name"]: r["status"] for r in got} == {r["file_name"]: "done_before" if r["file_name"] in finished else r["status"] for r in want}
+    assert norm_rows(r[:2] + r[3:] for r in got) == norm_rows(r[:2] + r[3:] for r in want)
+    reports = [spark.read.json(f"{path}/reports").drop("run", "dataset") for path in (out, whole)]
+    assert norm_rows(reports[0].collect()) == norm_rows(reports[1].collect())
+
+
+def test_column_typing_goes_on_after_a_stop(spark, monkeypatch):
+    folder = data_dir("odd")
+    out, whole = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    want = semantic.semantic_type_lake(spark, folder, out_dir=whole).collect()
+    typed_now = sum(r["status"] == "ok" for r in want)
+    assert typed_now > 3
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(semantic.sem, "vote", _stopping(semantic.sem.vote, 1))
+        semantic.semantic_type_lake(spark, folder, out_dir=out, part_columns=typed_now // 3)
+    finished = {tuple(r)[:2] for r in spark.read.parquet(f"{out}/typed").collect()}
+    assert 0 < len(finished) < typed_now
+    got = semantic.semantic_type_lake(spark, folder, out_dir=out).collect()
+    assert {tuple(r)[:2] for r in got if r["status"] == "done_before"} == finished
+    typed = [spark.read.schema(semantic.TYPED_SCHEMA).parquet(f"{path}/typed") for path in (out, whole)]
+    assert norm_rows(typed[0].collect()) == norm_rows(typed[1].collect())
+
+
 def test_classifier_beats_majority_on_held_out_columns(spark):
     folder = data_dir("sf0.1")
     lk = semantic._Lake(spark, folder)
