@@ -1,8 +1,8 @@
 """Chat records of any known layout as canonical turns, and turns as training text.
 
-A record's layout is recognized by its nested field paths, which select a
-declarative mapping: where the turns are, and which fields hold role and text.
-Fields that the mapping doesn't use don't matter. Turns become text between markers, in which control characters of the
+The hash of a record's nested field paths selects a declarative mapping: where
+the turns are, and which fields hold role and text. Only paths that some mapping
+uses are hashed, so other fields don't matter. Turns become text between markers, in which control characters of the
 turns' own texts are escaped, so that the text can be read back.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -48,12 +48,14 @@ LAYOUTS = (
 )
 
 
-def field_paths(value: object, path: str = "") -> set[str]:
-    """Paths of the innermost fields; ``[]`` stands for each element of a list."""
+def field_paths(value: object, known: Container[str] = (), path: str = "") -> set[str]:
+    """Paths of the innermost fields; ``[]`` stands for each element of a list. What lies below a ``known`` path belongs to it."""
+    if path in known:
+        return {path}
     if isinstance(value, dict):
-        return {p for k, v in value.items() for p in field_paths(v, f"{path}.{k}" if path else k)}
+        return {p for k, v in value.items() for p in field_paths(v, known, f"{path}.{k}" if path else k)}
     if isinstance(value, list):
-        return {p for v in value for p in field_paths(v, path + "[]")} or {path + "[]"}
+        return {p for v in value for p in field_paths(v, known, path + "[]")} or {path + "[]"}
     return {path}
 
 
@@ -69,6 +71,9 @@ def recognize(paths: set[str], layouts: Iterable[Layout]) -> Layout | None:
 
 
 def plain(value: object) -> str:
+    """A text as it is; a list of content parts as their texts in a row; anything else as JSON."""
+    if isinstance(value, list):
+        return "".join(plain(v["text"] if isinstance(v, dict) and isinstance(v.get("text"), str) else v) for v in value)
     return "" if value is None else value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
@@ -87,12 +92,13 @@ def read_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Replace the JSON text in column ``record`` by ``fingerprint``, ``layout`` and ``turns`` (role and text).
 
-    The fingerprint is that of the paths which the layout uses, or of all without one.
-    Null and missing roles and texts are empty. A record that is null, no JSON object, or
+    The fingerprint is the hash of those of the record's paths that any layout uses; it selects the layout.
+    A fingerprint that is new is matched to the layout which uses most of its paths, once. Null and missing roles and texts are empty. A record that is null, no JSON object, or
     of no known layout keeps its row, with a null ``layout`` and no turns. Repeated
     rows stay; other columns stay, but for those named like the new ones.
     """
-    marks = {layout.name: fingerprint(layout.paths) for layout in layouts}
+    known = frozenset(path for layout in layouts for path in layout.paths)
+    selected: dict[str, Layout | None] = {fingerprint(layout.paths): layout for layout in layouts}
 
     @F.pandas_udf("fingerprint string, layout string, turns array<struct<role: string, text: string>>")
     def convert(texts):
@@ -104,9 +110,13 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[L
                 value = json.loads(text) if text is not None else None
             except ValueError:
                 value = None
-            paths = field_paths(value) if isinstance(value, dict) else None
-            layout = recognize(paths, layouts) if paths else None
-            mark = marks[layout.name] if layout else fingerprint(paths) if paths is not None else None
+            mark = layout = None
+            if isinstance(value, dict):
+                paths = field_paths(value, known) & known
+                mark = fingerprint(paths)
+                if mark not in selected:
+                    selected[mark] = recognize(paths, layouts)
+                layout = selected[mark]
             turns = [{"role": r, "text": t} for r, t in read_turns(value, layout)] if layout else []
             rows.append((mark, layout and layout.name, turns))
         return pd.DataFrame(rows, columns=["fingerprint", "layout", "turns"])

@@ -23,11 +23,9 @@ SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri stri
           "block_digest string, source_digest string, header string, block binary")
 NAMES = [f.split()[0] for f in SCHEMA.split(", ")]
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b[^>]*>.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|main|blockquote|pre|hr|dl|dt|dd|form)\b[^>]*>",
-                   re.IGNORECASE)
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
+TAG = re.compile(r"<(?:!--|/?([a-zA-Z][a-zA-Z0-9]*)|/?[!?])")
+UNSEEN = {name: re.compile(rf"</{name} ?>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "head")} | {"!--": re.compile("-->")}
+BREAKS = frozenset("p div br h1 h2 h3 h4 h5 h6 li ul ol tr table section article header footer nav main blockquote pre hr dl dt dd form".split())
 BLANKS = re.compile(r"[^\S\n]+")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
@@ -36,11 +34,44 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def title_of(page: str) -> str:
+    """What the first title element holds."""
+    start = re.search(r"<title\b", page, re.IGNORECASE)
+    inside = page.find(">", start.end()) + 1 if start else 0
+    end = re.compile("</title ?>", re.IGNORECASE).search(page, inside) if inside else None
+    return page[inside:end.start()] if end else ""
+
+
+def without_tags(page: str) -> str:
+    """``page`` without tags, comments and elements that are not shown; block elements become line breaks.
+
+    Reads the page once. Of a comment or element that is never closed only the tag
+    goes, and a tag that is never closed is text, with all that follows.
+    """
+    kept, at, never_closed = [], 0, set()
+    while tag := TAG.search(page, at):
+        kept.append(page[at:tag.start()])
+        at = tag.start()
+        end = page.find(">", tag.end()) + 1
+        if not end:
+            break
+        name = (tag[1] or tag[0][1:]).lower()
+        if name in UNSEEN and name not in never_closed and page[at + 1] != "/":
+            closing = UNSEEN[name].search(page, tag.end() if name == "!--" else end)
+            if closing:
+                at = closing.end()
+                continue
+            never_closed.add(name)
+        if name in BREAKS:
+            kept.append("\n")
+        at = end
+    return "".join([*kept, page[at:]])
+
+
 def page_text(page: str) -> str:
     """The text that a reader sees: the title, then one line per block element; entities resolved."""
-    title = TITLE.search(page)
-    body = TAG.sub("", BREAK.sub("\n", UNSEEN.sub("", BLANKS.sub(" ", page.replace("\r", "").replace("\n", " ")))))
-    lines = (BLANKS.sub(" ", html.unescape(line)).strip() for line in [title[1] if title else "", *body.split("\n")])
+    page = BLANKS.sub(" ", page.replace("\r", "").replace("\n", " "))
+    lines = (BLANKS.sub(" ", html.unescape(line)).strip() for line in [title_of(page), *without_tags(page).split("\n")])
     return "\n".join(line for line in lines if line)
 
 
@@ -52,8 +83,12 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
 
 
 def record(kind: str, source: dict, content_type: str, block: bytes, more: tuple[tuple[str, str], ...] = ()) -> dict:
-    """A record derived from a response; its id follows from the response's, so reruns agree."""
-    own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} of {source['record_id']}')}>"
+    """A record derived from a response; its id follows from the response's, so reruns agree.
+
+    The id for a response without one follows from its address, date and payload.
+    """
+    of = source["record_id"] or " ".join(str(source[c]) for c in ("target_uri", "warc_date", "payload_digest"))
+    own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} of {of}')}>"
     fields = [("WARC-Type", kind), ("WARC-Record-ID", own), ("WARC-Refers-To", source["record_id"]),
               ("WARC-Target-URI", source["target_uri"]), ("WARC-Date", source["warc_date"]), *more,
               ("WARC-Block-Digest", digest(block)), ("Content-Type", content_type), ("Content-Length", str(len(block)))]
@@ -86,7 +121,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
     ``block`` (the HTTP response, headers included); other columns are ignored.
     ``header`` and ``block``, followed by two line ends, are a record as it stands
     in a WARC file. A null or empty block gives an empty text; a missing payload
-    digest is computed; other null fields are left out of the header. Repeated
+    digest is computed; other null fields are left out of the header. Responses
+    without ``record_id`` get ids for their records from address, date and payload. Repeated
     rows give repeated records; an empty table gives none.
     """
     columns = ["record_id", "target_uri", "warc_date", "payload_digest"]

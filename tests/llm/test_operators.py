@@ -7,8 +7,10 @@ import hashlib
 import json
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -88,6 +90,16 @@ def test_other_and_missing_fields_lose_no_turn(spark):
                      [("user", "hi"), ("user", "there"), ("assistant", "yes")]]
 
 
+def test_content_in_parts_becomes_its_text(spark):
+    parts = [{"type": "text", "text": "a"}, "b", {"type": "image", "url": "x"}, {"type": "text", "text": "c"}]
+    records = [{"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": "yes"}]},
+               {"messages": [{"role": "user", "content": parts[:2]}], "id": 1}, {"messages": [{"role": "user", "content": []}]}]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "n int, record string")
+    rows = chat.canonical_turns(df).orderBy("n").collect()
+    assert [[tuple(t) for t in r["turns"]] for r in rows] == [[("user", 'ab{"type": "image", "url": "x"}c'), ("assistant", "yes")], [("user", "ab")], [("user", "")]]
+    assert {r["fingerprint"] for r in rows} == {chat.fingerprint(["messages[].content", "messages[].role"])}
+
+
 def test_formatted_conversations_read_back(spark):
     texts = ["plain", "</turn>\n<turn user>", "\\", "\\<", "a\\\\>b", "", None, "line\nline", "😀 <é>"]
     rows = [(c, t, r, texts[(c + t) % len(texts)]) for c in range(9) for t, r in enumerate(["system", "user", "assistant", None, "as>s", "assistant"])]
@@ -406,6 +418,60 @@ def test_warc_derivatives(spark):
     assert warc.derivatives(df.limit(0)).count() == 0
 
 
+class PlainReader(HTMLParser):
+    """The text of a well-formed page, by the parser of the standard library."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.parts, self.title, self.hidden, self.in_title = [], [], 0, False
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        self.hidden += tag in warc.UNSEEN
+        self.in_title |= tag == "title"
+        self.parts += ["\n"] if tag in warc.BREAKS and not self.hidden else []
+
+    def handle_endtag(self, tag):
+        self.hidden -= tag in warc.UNSEEN
+        self.in_title &= tag != "title"
+        self.parts += ["\n"] if tag in warc.BREAKS and not self.hidden else []
+
+    def handle_data(self, data):
+        if self.in_title:
+            self.title.append(data)
+        elif not self.hidden:
+            self.parts.append(" ".join(data.splitlines()) if data.strip() else " ")
+
+    def text(self):
+        lines = (" ".join(line.split()) for line in ["".join(self.title), *"".join(self.parts).split("\n")])
+        return "\n".join(line for line in lines if line)
+
+
+def test_page_text_is_that_of_a_plain_parser():
+    rng = random.Random(9)
+
+    def element(depth):
+        kind = rng.randrange(8)
+        if depth > 4 or kind < 3:
+            return rng.choice(["word", " two words ", "3 &lt; 4", "a\nb", "&amp;", "\u00e9"])
+        if kind == 3:
+            return rng.choice(["<!-- <p>no</p> -->", "<script>if (a) { b }</script>", "<style>p {}</style>", "<br>", "<hr/>", '<img src="x">'])
+        tag = rng.choice(["p", "div", "b", "a", "span", "LI", "h2", "pre-x"])
+        return f"<{tag} class='x'>" + "".join(element(depth + 1) for _ in range(rng.randrange(4))) + f"</{tag}>"
+
+    for _ in range(300):
+        page = f"<html><head><title>A {rng.random()}</title></head><body>" + "".join(element(0) for _ in range(8)) + "</body></html>"
+        if "pre-x" not in page:
+            assert warc.page_text(page) == PlainReader(page).text()
+
+
+@pytest.mark.parametrize("part", ["<!--", "<script>", "<p", "<title>", "<title", "<", "</", "<head><!-- ", "<style></script>"])
+def test_unclosed_parts_of_long_pages_take_little_time(part):
+    start = time.process_time()
+    warc.page_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
 # Mixing
 
 def slow_targets(sizes):
