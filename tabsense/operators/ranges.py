@@ -3,14 +3,16 @@
 A range is the union of a few blocks whose lengths are powers of two, and a number
 lies in one block of each length. So the lookup is a join on equal blocks. Of all
 ranges that share a block only the first in order can apply within it, so each
-block keeps one, however many ranges overlap.
+block keeps one, however many ranges overlap. There may be as many blocks and
+numbers as rows, and they take far more memory than their files, so no join
+sends either to every task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.joins import join_dimension
+from ..session import stored
 
 
 def _shifted(value: Column, level: Column) -> Column:
@@ -39,13 +41,14 @@ def find_range(rows: DataFrame, ranges: DataFrame, number: str, keys: list[str],
     blocks = (ranges.withColumns({low: F.col(low).cast("long"), high: F.col(high).cast("long")})
               .select(*keys, best.alias("range"), F.inline(_blocks(F.col(low).cast("long"), F.col(high).cast("long"))))
               .groupBy(*keys, "level", "block").agg(F.min("range").alias("range")))
+    blocks = stored(blocks, "range-blocks")
     levels = [r["level"] for r in blocks.select("level").distinct().collect()]  # 63 at most
     key = [*keys, number]
     numbers = rows.select(*key).dropna().distinct()
     value = F.col(number).cast("long")
     candidates = numbers.select(*key, F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")).alias("level")) \
         .withColumn("block", _shifted(value, F.col("level")))
-    found = (join_dimension(candidates, blocks, [*keys, "level", "block"], spread=[number])
+    found = (candidates.join(blocks.hint("merge"), [*keys, "level", "block"])
              .groupBy(*key).agg(F.min("range").alias("range")))
-    return (join_dimension(rows, found, key, "left", spread=rows.columns)
+    return (rows.join(found.hint("merge"), key, "left")
             .select(*rows.columns, *[F.col(f"range.{c}").alias(c) for c in given]))

@@ -34,6 +34,13 @@ def test_overlapping_ranges(spark):
     assert norm_rows(found.collect()) == norm_rows(want)
 
 
+def test_ranges_are_not_sent_to_every_task(spark):
+    ranges = spark.range(2000).select((F.col("id") * 5).alias("low"), (F.col("id") * 5 + 3).alias("high"), F.col("id").alias("name"))
+    found = find_range(spark.range(9000).withColumnRenamed("id", "x"), ranges, "x", [], ["name"])
+    assert found.where("name IS NOT NULL").count() == 7200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_boroughs_from_a_table_of_zip_ranges(spark):
     df = read_table(spark, data_dir("odd"), "service_requests")
     ranges = spark.createDataFrame([(n, name, lo, hi) for n, (name, lo, hi) in enumerate(rq.BOROUGH_ZIP_RANGES)], "n int, found string, low long, high long")
