@@ -24,7 +24,7 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def cleaned_folder(spark: SparkSession, folder: str) -> str:
-    """Where the cleaned log is: ``csv`` and, for queries, ``parquet``. The cleaning job runs if the log has changed since.
+    """Where the cleaned log is: ``csv`` (gzip) and, for queries, ``parquet``. The cleaning job runs if the log has changed since.
 
     Each run writes a folder of its own and counts once its last file is
     written, so runs at the same time don't disturb each other.
@@ -36,7 +36,8 @@ def cleaned_folder(spark: SparkSession, folder: str) -> str:
     target = f"{root}/{uuid.uuid4().hex}"
     df = rq.clean_service_requests(raw(spark, folder))
     write_parquet(df, f"{target}/parquet")
-    write_csv(spark.read.parquet(f"{target}/parquet"), f"{target}/csv", timestampNTZFormat=CSV_TIMESTAMP_FORMAT)
+    write_csv(spark.read.parquet(f"{target}/parquet"), f"{target}/csv", timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
+              compression="gzip")
     return target
 
 

@@ -13,6 +13,7 @@ from tabsense.operators import matching as mt
 from tabsense.plans import inputs, lake, profile, requests, semantic
 from tabsense.plans.isolation import run_isolated
 from tabsense.sources.sinks import read_csv
+from tabsense.sources.storage import list_files
 from tabsense.sources.tables import read_table
 from tabsense.streaming import jobs as streams
 from tests.helpers import data_dir, norm_rows
@@ -46,6 +47,13 @@ def test_cleaned_log_is_lossless(spark, odd):
     assert norm_rows(csv.collect()) == expected
 
 
+def test_cleaned_log_is_stored_compressed(spark, odd):
+    folder = requests.cleaned_folder(spark, odd)
+    for kind, ending in (("csv", ".csv.gz"),):
+        files = [name for name in list_files(spark, f"{folder}/{kind}") if name.startswith("part-")]
+        assert files and all(name.endswith(ending) for name in files)
+
+
 def test_csv_keeps_awkward_text(spark):
     rows = [("",), (None,), (" a ",), ('say "so"',), ("a,b",), ("two\nlines",), ("\\",), ("\t",), ("a\\",)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, text string")
