@@ -35,7 +35,7 @@ def cleaned_folder(spark: SparkSession, folder: str) -> str:
             return f"{root}/{run}"
     target = f"{root}/{uuid.uuid4().hex}"
     df = rq.clean_service_requests(raw(spark, folder))
-    write_parquet(df, f"{target}/parquet")
+    write_parquet(df, f"{target}/parquet", compression="zstd")
     write_csv(spark.read.parquet(f"{target}/parquet"), f"{target}/csv", timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
               compression="gzip")
     return target

@@ -11,12 +11,12 @@ CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "error") -> None:
+                  mode: str = "error", **options) -> None:
     """Parquet; with ``partition_by`` one sub-folder per key, each written by few tasks."""
     if partition_by:
-        df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+        df.repartition(*partition_by).write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
     else:
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).options(**options).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", **options) -> None:

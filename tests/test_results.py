@@ -49,7 +49,7 @@ def test_cleaned_log_is_lossless(spark, odd):
 
 def test_cleaned_log_is_stored_compressed(spark, odd):
     folder = requests.cleaned_folder(spark, odd)
-    for kind, ending in (("csv", ".csv.gz"),):
+    for kind, ending in (("csv", ".csv.gz"), ("parquet", ".zstd.parquet")):
         files = [name for name in list_files(spark, f"{folder}/{kind}") if name.startswith("part-")]
         assert files and all(name.endswith(ending) for name in files)
 
