@@ -53,7 +53,7 @@ def load_typed_tables(spark: SparkSession, folder: str, target: str | None = Non
     schema = stored(lake_inferred_schema(spark, folder), "lake-schema")
     write_typed_tables(lines(spark, folder), schema, target)
     failed = spark.read.parquet(f"{target}/failures").select("file_name")
-    found = spark.read.schema(STATISTICS).parquet(f"{target}/statistics/*")
+    found = spark.read.schema(STATISTICS).parquet(f"{target}/statistics")
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_filled", "n_distinct")]
     return (schema.join(failed, "file_name", "left_anti").join(found, ["file_name", "position"], "left")
             .select("file_name", "column_name", "position", F.col("inferred_type").alias("type"), *counts))

@@ -14,6 +14,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as every process finds it: a plain path for local files, else a URI."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().removeprefix("file:")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -50,6 +50,32 @@ def test_a_file_that_fails_is_recorded(spark, folder):
     assert [f["file_name"] for f in failure] == ["aaaa-0001.tsv.gz"] and "exists" in failure[0]["reason"].lower()
 
 
+def _lake(spark, n_files):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"file-{n}.tsv.gz", i, line) for n in range(n_files) for i, line in enumerate([f"a{n}\tb", *(f"{i}\tx" for i in range(40))])]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").coalesce(1).write.parquet(f"{path}/lake_lines.parquet")
+    return path
+
+
+def test_many_tables_need_no_more_jobs(spark):
+    jobs = []
+    for n_files in (2, 22):
+        folder = _lake(spark, n_files)
+        spark.sparkContext.setJobGroup(folder, "typed tables")
+        assert inputs.load_typed_tables(spark, folder).count() == 2 * n_files
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+    assert 0 < jobs[0] and jobs[1] < jobs[0] + 10
+
+
+def test_a_large_table_is_written_in_parts(spark):
+    folder = _lake(spark, 2)
+    typed.write_typed_tables(lake.lines(spark, folder), lake.lake_inferred_schema(spark, folder), f"{folder}/out", part_bytes=30)
+    table = typed.table_folder(f"{folder}/out", "file-1.tsv.gz")
+    assert len(os.listdir(table)) > 3 and sorted(r["a1"] for r in spark.read.parquet(table).collect()) == list(range(40))
+    found = spark.read.parquet(f"{folder}/out/statistics").where("file_name = 'file-1.tsv.gz'").collect()
+    assert {(r["position"], r["n_rows"], r["n_filled"], r["n_distinct"]) for r in found} == {(1, 40, 40, 40), (2, 40, 40, 1)}
+
+
 def test_no_value_turns_null(spark):
     folder = data_dir("odd")
     found = inputs.load_typed_tables(spark, folder)
