@@ -12,6 +12,9 @@ held as bits, and each character of the other costs a few integer operations.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 
 WORD_BITS = 64  # terms up to this length are compared with all texts at once
@@ -84,21 +87,38 @@ class Texts:
                 table[at] = mask
         return table
 
+    def _in_common(self, terms: list[str]) -> Iterator[tuple[str, np.ndarray]]:
+        """Each term with how many characters every text shares with it, in any order: no common subsequence is longer."""
+        terms = [term for term in terms if term]
+        known = {chr(c): i for i, c in enumerate(self.alphabet)}
+        used = sorted({known[ch] for term in terms for ch in term if ch in known})
+        row = np.full(len(self.alphabet), len(used), np.int64)
+        row[used] = np.arange(len(used))
+        held = np.bincount(row[self.codes] * len(self.texts) + self.text_of, minlength=(len(used) + 1) * len(self.texts))
+        held = held.reshape(len(used) + 1, len(self.texts))
+        for term in terms:
+            common = np.zeros(len(self.texts), np.int64)
+            for ch, n in Counter(term).items():
+                if ch in known:
+                    common += np.minimum(held[row[known[ch]]], n)
+            yield term, common
+
     def best_scores(self, terms: list[str], threshold: int) -> np.ndarray:
         """Per text the best ``score`` over ``terms`` where that is above ``threshold``, else 0."""
         best = np.zeros(len(self.texts), np.int64)
-        for term in filter(None, terms):
+        for term, common in self._in_common(terms):
             n = self.lengths + len(term)
-            able = np.flatnonzero((self.lengths > 0) & (rounded(np.minimum(self.lengths, len(term)), np.maximum(n, 1)) > threshold))
+            able = np.flatnonzero(rounded(common, n) > threshold)
             if len(term) > WORD_BITS:
                 found = np.array([score(self.texts[i], term) for i in able], np.int64)
             else:
                 table = self._masks(term)
                 left = np.full(len(able), (1 << len(term)) - 1, np.uint64)
-                for place in range(self.lengths[able].max(initial=0)):
-                    longer = np.searchsorted(self.lengths[able], place, side="right")
+                lengths, starts = self.lengths[able], self.starts[able]
+                for place in range(lengths.max(initial=0)):
+                    longer = np.searchsorted(lengths, place, side="right")
                     v = left[longer:]
-                    u = v & table[self.codes[self.starts[able[longer:]] + place]]
+                    u = v & table[self.codes[starts[longer:] + place]]
                     left[longer:] = (v + u) | (v - u)
                 found = rounded(len(term) - _count(left, len(term)), n[able])
             best[able] = np.maximum(best[able], found)
@@ -107,42 +127,45 @@ class Texts:
     def best_partial_scores(self, terms: list[str], threshold: int) -> np.ndarray:
         """Per text the best ``partial_score`` over ``terms`` where that is above ``threshold``, else 0."""
         best = np.zeros(len(self.texts), np.int64)
-        for term in filter(None, terms):
+        for term, common in self._in_common(terms):
+            size = np.minimum(self.lengths, len(term))
+            able = np.flatnonzero(rounded(common, 2 * np.maximum(size, 1)) > threshold)
             if len(term) > WORD_BITS:
-                np.maximum(best, [partial_score(text, term) for text in self.texts], out=best)
-                continue
-            table = self._masks(term)
-            shared = np.concatenate([[0], np.cumsum(table[self.codes] != 0)])
-            self._windows_of_texts(len(term), table, shared, threshold, best)
-            for length in np.unique(self.lengths[(self.lengths > 0) & (self.lengths < len(term))]):
-                self._windows_of_term(int(length), len(term), table, shared, threshold, best)
+                best[able] = np.maximum(best[able], [partial_score(self.texts[i], term) for i in able])
+            elif len(able):
+                table = self._masks(term)
+                shorter = np.searchsorted(self.lengths[able], len(term))
+                self._windows_of_texts(able[shorter:], len(term), table, threshold, best)
+                for length in np.unique(self.lengths[able[:shorter]]):
+                    self._windows_of_term(able[self.lengths[able] == length], int(length), len(term), table, best)
         return self.in_given_order(np.where(best > threshold, best, 0))
 
-    def _windows_of_texts(self, size: int, table: np.ndarray, shared: np.ndarray, threshold: int, best: np.ndarray) -> None:
-        """Compare a term with the windows that hold enough of its characters."""
-        if len(self.codes) < size:
+    def _windows_of_texts(self, rows: np.ndarray, size: int, table: np.ndarray, threshold: int, best: np.ndarray) -> None:
+        """Compare a term with the windows of texts that hold enough of its characters."""
+        if not len(rows):
             return
-        inside = self.text_of[:len(self.codes) - size + 1] == self.text_of[size - 1:]
+        lengths = self.lengths[rows]
+        first = np.cumsum(lengths) - lengths
+        masks = table[self.codes[np.repeat(self.starts[rows] - first, lengths) + np.arange(lengths.sum())]]
+        text_of = np.repeat(rows, lengths)
+        shared = np.concatenate([[0], np.cumsum(masks != 0)])
+        inside = text_of[:len(masks) - size + 1] == text_of[size - 1:]
         at = np.flatnonzero(inside & (shared[size:] - shared[:-size] >= least_lcs(2 * size, threshold)))
         left = np.full(len(at), (1 << size) - 1, np.uint64)
         for place in range(size):
-            u = left & table[self.codes[at + place]]
+            u = left & masks[at + place]
             left = (left + u) | (left - u)
-        np.maximum.at(best, self.text_of[at], rounded(size - _count(left, size), 2 * size))
+        np.maximum.at(best, text_of[at], rounded(size - _count(left, size), 2 * size))
 
-    def _windows_of_term(self, length: int, size: int, table: np.ndarray, shared: np.ndarray, threshold: int, best: np.ndarray) -> None:
+    def _windows_of_term(self, rows: np.ndarray, length: int, size: int, table: np.ndarray, best: np.ndarray) -> None:
         """Compare texts that are shorter than a term with all its windows at once."""
-        rows = np.arange(*np.searchsorted(self.lengths, [length, length + 1]))
-        held = shared[self.starts[rows + 1]] - shared[self.starts[rows]]
-        rows = rows[held >= least_lcs(2 * length, threshold)]
         shifts = np.arange(size - length + 1, dtype=np.uint64)
         full = np.uint64((1 << length) - 1)
         left = np.full((len(rows), len(shifts)), full)
         for place in range(length):
             u = left & (table[self.codes[self.starts[rows] + place]][:, None] >> shifts) & full
             left = (left + u) | (left - u)
-        if len(rows):
-            best[rows] = np.maximum(best[rows], rounded(length - _count(left, length), 2 * length).max(1))
+        best[rows] = np.maximum(best[rows], rounded(length - _count(left, length), 2 * length).max(1))
 
 
 def _count(bits: np.ndarray, size: int) -> np.ndarray:

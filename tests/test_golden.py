@@ -1,13 +1,15 @@
 """Small hand-worked cases for the expressions behind the operators."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tabsense.functions.names import clean_header_names
 from tabsense.functions.patterns import PATTERN_DETECTORS
 from tabsense.functions.phonetic import phonetic_key
-from tabsense.functions.similarity import partial_score, score
+from tabsense.functions.similarity import Texts, lcs_length, partial_score, score
 from tabsense.functions.valuetypes import parse_datetime, value_type
 from tabsense.operators import analytics as an
 from tabsense.operators import profile as prof
@@ -151,3 +153,16 @@ def test_vote(spark):
     by_cells = {tuple(r)[1:] for r in sem.vote_by_cells(shares).collect()}
     assert by_cells == {("a", "Other", 100, 1.0), ("b", "Zipcode", 90, 0.9), ("b", "Borough", 50, 0.5), ("c", "Other", 0, None)}
     assert {r["label"] for r in sem.vote_by_cells(shares, 0.4, {}).where("column_name = 'a'").collect()} == {"Zipcode"}
+
+
+def test_texts_are_compared_only_with_terms_that_share_enough_characters():
+    rng = random.Random(3)
+    texts = ["", *["".join(rng.choices("abcdé 1", k=rng.randint(1, 30))) for _ in range(150)]]
+    terms = ["", *["".join(rng.choices("abcéxy", k=rng.choice([1, 3, 8, 20, 70]))) for _ in range(25)]]
+    numbers = Texts(texts)
+    for term, common in numbers._in_common(terms):
+        assert all(lcs_length(text, term) <= n == sum((Counter(text) & Counter(term)).values()) for text, n in zip(numbers.texts, common))
+    for threshold in (0, 50, 70, 99):
+        for found, one in ((numbers.best_scores, score), (numbers.best_partial_scores, partial_score)):
+            best = [max(one(text, term) for term in terms) for text in texts]
+            assert found(terms, threshold).tolist() == [b if b > threshold else 0 for b in best]
