@@ -1,10 +1,10 @@
 """Matching lake values against word lists.
 
 Each distinct value of the whole lake is scored once against every word list (a
-value shared by many columns is not scored again). Values travel in blocks of a
-few thousand, and so do terms: a task holds one block of each and compares all
-of its values with a term at once. Blocks of terms are joined like any table, so
-a word list may have any size.
+value shared by many columns is not scored again). A task compares some thousand
+values with a term at once. Up to ``TERMS_PER_BLOCK`` terms go to every task with
+its code. More of them travel in blocks, which are joined with blocks of values like
+any table, so a word list may have any size.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..functions.phonetic import phonetic_key
 from ..functions.similarity import Texts
 from ..functions.text import strip_ws
 
-VALUES_PER_BLOCK = 4096
+VALUES_PER_BLOCK = 10_000
 TERMS_PER_BLOCK = 10_000
 
 
@@ -111,34 +111,46 @@ def score_values(spark: SparkSession, values: DataFrame, lexicons: DataFrame,
     forms = {m: FORMS[m](F.col("value")) for m in methods if not m.endswith("_name")}
     if len(forms) < len(methods):
         forms["phonetic"] = FORMS["phonetic"](F.col("value"))
+    names = list(forms)
+
+    def compare(own: dict[str, list[str]], terms: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+        listed: dict[str, list[str]] = {}
+        for lexicon, term in terms:
+            listed.setdefault(lexicon, []).append(term)
+        compared = {}
+        for name in names:
+            distinct = {text: i for i, text in enumerate(dict.fromkeys(own[name]))}
+            compared[name] = Texts(list(distinct)), np.array([distinct[text] for text in own[name]], np.int64)
+        for d in detectors:
+            texts, place = compared[d.method if d.method in names else "phonetic"]
+            score = texts.best_partial_scores if d.method == "substring" else texts.best_scores
+            best = score(listed.get(d.lexicon, []), d.threshold)[place]
+            found = np.flatnonzero(best)
+            yield pa.record_batch({
+                "value": pa.array([own["value"][i] for i in found], pa.string()),
+                **{c: pa.array([getattr(d, c)] * len(found), pa.string()) for c in ("label", "lexicon", "method")},
+                "best_score": pa.array(best[found], pa.int32())})
+
     terms, count = _term_blocks(lexicons, detectors)
-    blocks = _value_blocks(values, forms).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    if count == 1:
+        few = [tuple(term) for row in terms.collect() for term in row["terms"]]
 
-    names = list(forms)
+        def score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, VALUES_PER_BLOCK):
+                    yield from compare(batch.slice(at, VALUES_PER_BLOCK).to_pydict(), few)
+
+        return values.select("value", *[form.alias(name) for name, form in forms.items()]).mapInArrow(score_rows, SCORE_SCHEMA)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                own = {name: batch.column(name)[row].as_py() for name in ("value", *names)}
-                listed: dict[str, list[str]] = {}
-                for term in batch.column("terms")[row].as_py():
-                    listed.setdefault(term["lexicon"], []).append(term["term"])
-                compared = {}
-                for name in names:
-                    distinct = {text: i for i, text in enumerate(dict.fromkeys(own[name]))}
-                    compared[name] = Texts(list(distinct)), np.array([distinct[text] for text in own[name]])
-                for d in detectors:
-                    texts, place = compared[d.method if d.method in names else "phonetic"]
-                    score = texts.best_partial_scores if d.method == "substring" else texts.best_scores
-                    best = score(listed.get(d.lexicon, []), d.threshold)[place]
-                    found = np.flatnonzero(best)
-                    yield pa.record_batch({
-                        "value": pa.array([own["value"][i] for i in found], pa.string()),
-                        **{c: pa.array([getattr(d, c)] * len(found), pa.string()) for c in ("label", "lexicon", "method")},
-                        "best_score": pa.array(best[found], pa.int32())})
-
-    found = blocks.join(terms, "block").mapInArrow(run, SCORE_SCHEMA)
-    return found if count == 1 else found.groupBy("value", "label", "lexicon", "method").agg(F.max("best_score").alias("best_score"))
+                terms = [(term["lexicon"], term["term"]) for term in batch.column("terms")[row].as_py()]
+                yield from compare({name: batch.column(name)[row].as_py() for name in ("value", *names)}, terms)
+
+    blocks = _value_blocks(values, forms).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    found = blocks.join(terms, "block").mapInArrow(score_blocks, SCORE_SCHEMA)
+    return found.groupBy("value", "label", "lexicon", "method").agg(F.max("best_score").alias("best_score"))
 
 
 def lake_distinct_values(vc: DataFrame) -> DataFrame:

@@ -329,3 +329,15 @@ def test_stored_reports_and_names(spark, odd, column_values):
         if (r["dataset"], r["column_name"]) in hand:
             confusion[hand[r["dataset"], r["column_name"]], r["semantic_type"]] += 1
     assert {(r["hand_label"], r["voted_label"]): r["n_columns"] for r in semantic.semantic_label_confusion(spark, odd).collect()} == confusion
+
+
+def test_short_and_long_word_lists_score_alike(spark, monkeypatch, capsys):
+    values = spark.createDataFrame([(v,) for v in ("Brooklyn", "brooklin", "12 main street", "", "Kestrel", "blue", "7")], "value string")
+    lexicons = spark.createDataFrame([("boroughs", "Brooklyn"), ("boroughs", "Queens"), ("street_words", "street"), ("street_words", "road"),
+                                      ("color_names", "blue"), ("color_names", "black"), ("last_names", "Kestrel"), ("last_names", None)], "lexicon string, term string")
+    short = mt.score_values(spark, values, lexicons, mt.ALL_LEXICON_DETECTORS)
+    short.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1  # one Python process a task, which gets values in small batches
+    monkeypatch.setattr(mt, "TERMS_PER_BLOCK", 2)
+    long = mt.score_values(spark, values, lexicons, mt.ALL_LEXICON_DETECTORS)
+    assert norm_rows(short.collect()) == norm_rows(long.collect()) and short.count() > 4
