@@ -274,7 +274,7 @@ def semantic_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     lk = _Lake(spark, folder)
     features, _ = _features(lk)
     features = stored(features, "column-features")
-    labelled = lk.labelled()
+    labelled = stored(lk.labelled(), "hand-labels")  # training reads them many times
     model, _ = ev.train_classifier(features, labelled)
     unlabelled = features.join(labelled.select(*COLUMN_KEY), COLUMN_KEY, "left_anti")
     return ev.predict_types(model, unlabelled)
