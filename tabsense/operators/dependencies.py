@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions.joins import join_dimension
 from ..sources.lake import data_lines, lake_headers
 
+PAIRS_PER_TASK = 1_000_000  # a task counts about so many pairs of cells in memory
+LINES_TOGETHER = 10_000  # lines of a file that stay in one task, where equal pairs are counted before they are sent
 FILE_PAIR = ["file_name", "determinant", "dependent"]
 
 
@@ -26,13 +28,18 @@ def column_dependencies(lines: DataFrame) -> DataFrame:
     headers = lake_headers(lines).select("file_name", "column_names")
     cell = F.transform(F.col("fields"), lambda v, i: F.when((v != "") & (i < F.size("column_names")), F.struct(
         i.alias("at"), F.xxhash64(v).alias("value"), F.hash(v).alias("more"))))
-    data = data_lines(lines).where(F.col("n_fields") > 0).select("file_name", "line_no", "fields")
+    n_pairs = data_lines(lines).agg(F.sum(F.col("n_fields").cast("double") * F.col("n_fields") / 2)).first()[0] or 0
+    dealt = lines.repartition(int(n_pairs / PAIRS_PER_TASK) + 1, "file_name", F.floor(F.col("line_no") / LINES_TOGETHER))
+    data = data_lines(dealt).where(F.col("n_fields") > 0).select("file_name", "line_no", "fields")
     filled = join_dimension(data, headers, ["file_name"], spread=["line_no"]).select("file_name", F.array_compact(cell).alias("cells"))
+    both = ["a.at", "b.at", "a.value", "b.value", "a.more", "b.more"]
     together = (filled.select("file_name", F.explode(_pairs(F.col("cells"))).alias("pair"))
-                .groupBy("file_name", "pair.a", "pair.b").agg(F.count("*").alias("n")))
-    directions = F.array(F.struct(F.col("a").alias("x"), F.col("b.at").alias("y")), F.struct(F.col("b").alias("x"), F.col("a.at").alias("y")))
-    kept = (together.select("file_name", "n", F.inline(directions)).groupBy("file_name", "x", "y").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-            .groupBy("file_name", F.col("x.at").alias("x"), "y").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_values"), F.sum("most").alias("n_kept")))
+                .groupBy("file_name", *[F.col(f"pair.{c}").alias(c.replace(".", "_")) for c in both]).agg(F.count("*").alias("n")))
+    directions = F.array(*[F.struct(F.col(f"{x}_at").alias("x"), F.col(f"{y}_at").alias("y"), F.col(f"{x}_value").alias("value"), F.col(f"{x}_more").alias("more"))
+                           for x, y in ("ab", "ba")])
+    kept = (together.select("file_name", "n", F.inline(directions)).groupBy("file_name", "x", "y", "value", "more")
+            .agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+            .groupBy("file_name", "x", "y").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_values"), F.sum("most").alias("n_kept")))
     names = headers.select("file_name", "column_names", F.posexplode("column_names").alias("x", "determinant"))
     pairs = names.select("file_name", "x", "determinant", F.posexplode("column_names").alias("y", "dependent")).where("x <> y")
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_values", "n_kept")]

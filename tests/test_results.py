@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tabsense.operators import matching as mt
+from tabsense.operators import dependencies, matching as mt
 from tabsense.plans import inputs, lake, profile, requests, semantic
 from tabsense.plans.isolation import run_isolated
 from tabsense.sources.sinks import read_csv
@@ -341,3 +341,14 @@ def test_short_and_long_word_lists_score_alike(spark, monkeypatch, capsys):
     monkeypatch.setattr(mt, "TERMS_PER_BLOCK", 2)
     long = mt.score_values(spark, values, lexicons, mt.ALL_LEXICON_DETECTORS)
     assert norm_rows(short.collect()) == norm_rows(long.collect()) and short.count() > 4
+
+
+def test_dependencies_of_lines_dealt_to_many_tasks(spark, monkeypatch, capsys):
+    rows = [("f.tsv.gz", i, line) for i, line in enumerate(["code\tname", "a\t1", "a\t1", "a\t2", "b\t3"])]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    monkeypatch.setattr(dependencies, "PAIRS_PER_TASK", 2)
+    monkeypatch.setattr(dependencies, "LINES_TOGETHER", 1)
+    found = dependencies.column_dependencies(lines)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out  # before lines become pairs, so that no task has to spill them
+    assert norm_rows(found.collect()) == norm_rows([("f.tsv.gz", "code", "name", 4, 2, 3, 0.75, False), ("f.tsv.gz", "name", "code", 4, 3, 4, 1.0, True)])
