@@ -352,3 +352,29 @@ def test_dependencies_of_lines_dealt_to_many_tasks(spark, monkeypatch, capsys):
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out  # before lines become pairs, so that no task has to spill them
     assert norm_rows(found.collect()) == norm_rows([("f.tsv.gz", "code", "name", 4, 2, 3, 0.75, False), ("f.tsv.gz", "name", "code", 4, 3, 4, 1.0, True)])
+
+
+def _count_plan(df, capsys, what):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count(what)
+
+
+def test_dependencies_are_the_same_however_files_are_dealt(spark, monkeypatch, capsys):
+    # Made-up files: empty and missing cells, lines that are too short, too long, empty or repeated, one without lines, one without header.
+    body = ["a\t1\tx", "a\t1\tx", "a\t2\t", "b\t\tx\tmore", "b", "", None, "\t3\ty\r"]
+    rows = [("long.tsv", n, line) for n, line in enumerate(["code\tname\tkind", *body * 5])] + [("short.tsv", n, line) for n, line in enumerate(["k\tv\tw", *body])]
+    rows += [("header.tsv", 0, "k\tv"), ("twice.tsv", 0, "k\tv"), ("twice.tsv", 0, "k\tv"), ("twice.tsv", 1, "a\tb"), ("none.tsv", 1, "a\tb")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    found = dependencies.column_dependencies(lines)
+    want = norm_rows(found.collect())
+    assert len(want) == 6 + 6 + 2 + 4
+    assert {("long.tsv", "code", "name", 15, 1, 10, 10 / 15, False), ("twice.tsv", "k", "v", 2, 1, 2, 1.0, True)} <= {tuple(r) for r in found.collect()}
+    monkeypatch.setattr(dependencies, "PAIRS_PER_TASK", 20)
+    for pairs, lines_together in ((70, 10), (20, 3)):  # the long file by column, then by line
+        monkeypatch.setattr(dependencies, "FINISHED_PAIRS_PER_TASK", pairs)
+        monkeypatch.setattr(dependencies, "LINES_TOGETHER", lines_together)
+        dealt = dependencies.column_dependencies(lines)
+        sent = _count_plan(dealt, capsys, "Exchange hashpartitioning")
+        assert (sent == 3) == (pairs == 70)  # lines and the two sides of the last join; no counts, unless a file is long
+        assert norm_rows(dealt.collect()) == want
