@@ -13,13 +13,16 @@ KEY = "unique_key"
 UPDATED = "resolution_action_updated_date"
 
 
-def version_order(df: DataFrame) -> Column:
+def version_order(df: DataFrame, shown: list[str] | None = None) -> Column:
     """Sort key of a version: later update time wins; NULL or unparseable counts as earliest.
 
     The remaining columns break ties, so the choice never depends on row order.
+    If only the columns ``shown`` are wanted of the winner, those after the last of them
+    are left out: versions that are equal up to there show the same.
     """
     ts = parse_twelve_hour(F.col(UPDATED))
-    rest = [F.col(c) for c in df.columns if c != KEY]
+    columns = df.columns[:max(map(df.columns.index, shown)) + 1] if shown else df.columns
+    rest = [F.col(c) for c in columns if c != KEY]
     return F.struct(ts.isNotNull().alias("_has_ts"), ts.alias("_ts"), *rest)
 
 

@@ -64,8 +64,10 @@ def read_latest(spark: SparkSession, root: str, key: list[str], schema: StructTy
         log = spark.read.schema(with_batch).parquet(compacted[upto])
     if later:
         log = log.unionByName(spark.read.schema(with_batch).parquet(*later.values()))
-    newest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
+    latest = log
+    if len(later) + bool(compacted) > 1:  # a single table has each key once
+        newest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+        latest = log.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
     if len(later) >= COMPACT_AFTER:
         path = new_attempt(f"{root}/compacted/{max(later)}")
         latest.write.parquet(path)

@@ -148,14 +148,16 @@ def streaming_reexported_value_counts(spark: SparkSession, folder: str, run_id:
 
 # ---- request versions ----------------------------------------------------
 
-def latest_version_updates(requests: DataFrame) -> DataFrame:
-    """Running latest version per request key (state: one struct per key)."""
-    return requests.groupBy(KEY).agg(F.max(version_order(requests)).alias("v"))
+def latest_version_updates(requests: DataFrame, shown: list[str] | None = None) -> DataFrame:
+    """Running latest version per request key, with the columns ``shown`` or all (state: one struct per key)."""
+    return requests.groupBy(KEY).agg(F.max(version_order(requests, shown)).alias("v"))
 
 
-def _latest(spark: SparkSession, folder: str, name: str, run_id: str | None, max_files: int | None) -> DataFrame:
-    root = stream_dir(spark, name, run_id)
-    updates = latest_version_updates(read_stream(spark, folder, "service_requests", max_files))
+def _latest(spark: SparkSession, folder: str, name: str, shown: list[str] | None, run_id: str | None, max_files: int | None) -> DataFrame:
+    root, earlier = stream_dir(spark, f"{name}_narrow", run_id), stream_dir(spark, name, run_id)
+    if path_exists(spark, earlier):  # a run that began with all columns in its state goes on with them
+        root, shown = earlier, None
+    updates = latest_version_updates(read_stream(spark, folder, "service_requests", max_files), shown)
     run_to_end(updates, root)
     return read_latest(spark, root, [KEY], copy.deepcopy(updates.schema))
 
@@ -163,7 +165,7 @@ def _latest(spark: SparkSession, folder: str, name: str, run_id: str | None, max
 def streaming_request_volume(spark: SparkSession, folder: str, run_id: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Requests per (borough, year opened), each key counted once in the group of its latest version."""
-    latest = _latest(spark, folder, "request_volume", run_id, max_files)
+    latest = _latest(spark, folder, "request_volume", ["borough", "created_date"], run_id, max_files)
     return (latest.select(F.col("v.borough").alias("borough"),
                           F.year(parse_twelve_hour(F.col("v.created_date"))).alias("year"))
             .groupBy("borough", "year").agg(F.count("*").alias("n_requests")))
@@ -172,7 +174,7 @@ def streaming_request_volume(spark: SparkSession, folder: str, run_id: str | Non
 def streaming_current_status(spark: SparkSession, folder: str, run_id: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Requests per (borough, current status) over the latest version of each key."""
-    latest = _latest(spark, folder, "current_status", run_id, max_files)
+    latest = _latest(spark, folder, "current_status", ["borough", "status"], run_id, max_files)
     return (latest.select(F.col("v.borough").alias("borough"), F.col("v.status").alias("status"))
             .groupBy("borough", "status").agg(F.count("*").alias("n")))
 

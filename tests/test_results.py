@@ -378,3 +378,35 @@ def test_dependencies_are_the_same_however_files_are_dealt(spark, monkeypatch, c
         sent = _count_plan(dealt, capsys, "Exchange hashpartitioning")
         assert (sent == 3) == (pairs == 70)  # lines and the two sides of the last join; no counts, unless a file is long
         assert norm_rows(dealt.collect()) == want
+
+
+def test_current_status_of_versions_that_tie(spark, odd, capsys):
+    columns = read_table(spark, odd, "service_requests").schema
+    folder, time = new_folder(), "02/01/2015 01:00:00 PM"
+
+    def add(*rows):
+        names = ("unique_key", "resolution_action_updated_date", "closed_date", "borough", "status", "location")
+        found = [dict(zip(names, row)) for row in rows]
+        spark.createDataFrame([tuple(r.get(c) for c in columns.names) for r in found], columns).write.mode("append").parquet(f"{folder}/service_requests.parquet")
+
+    # Made-up requests whose versions have the same update time, or none that can be read.
+    add((1, time, None, "BRONX", "Open", "b"), (1, time, "x", "QUEENS", "Closed", "a"), (2, None, None, None, "Open", "a"), (2, "?", None, "BRONX", "Closed", "a"),
+        (3, None, None, "BRONX", None, "a"), (3, None, None, "BRONX", None, "b"), (4, time, None, "BRONX", "Open", "a"), (4, time, None, "BRONX", "Open", "a"))
+    for batch in range(2):
+        got = streams.streaming_current_status(spark, folder, run_id=os.path.basename(folder))
+        want = requests.request_latest_version(spark, folder).groupBy("borough", "status").count()
+        assert norm_rows(got.collect()) == norm_rows(want.collect())
+        assert (_count_plan(got, capsys, "Window") > 0) == (batch > 0)  # the only batch has each request once
+        add((4, time, None, "QUEENS", "Open", None), (5, None, None, None, None, None), (3, time, None, "BRONX", "Closed", None))
+    state = streams.latest_version_updates(read_table(spark, folder, "service_requests"), ["borough", "status"]).schema["v"].dataType.names
+    assert "closed_date" in state and "location" not in state  # what can't change the counts is neither sent nor kept
+
+
+def test_current_status_goes_on_from_a_state_with_all_columns(spark, odd):
+    folder, log = new_folder(), read_table(spark, odd, "service_requests")
+    run = os.path.basename(folder)
+    log.where("unique_key % 2 = 0").write.parquet(f"{folder}/service_requests.parquet")
+    streams.run_to_end(streams.latest_version_updates(streams.read_stream(spark, folder, "service_requests")), streams.stream_dir(spark, "current_status", run))
+    log.where("unique_key % 2 = 1").write.mode("append").parquet(f"{folder}/service_requests.parquet")
+    got = [streams.streaming_current_status(spark, folder, run_id=r).collect() for r in (run, None)]
+    assert norm_rows(got[0]) == norm_rows(got[1]) and sum(r["n"] for r in got[0]) == log.select("unique_key").distinct().count()
